@@ -55,17 +55,37 @@ def positioned_days(daily: DataFrame) -> DataFrame:
     )
 
 
+def _with_draws(daily: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Adds ``draw``: the day's 1-based place in its home's sample, null if not drawn.
+
+    The sample depends only on the home's day count, so the positions are computed
+    per row from ``n_days`` (cached per distinct count inside each Python worker) and
+    no join back to the days is needed.
+    """
+    positioned = positioned_days(daily)
+    place = F.array_position(sample_positions("n_days", fraction, seed), F.col("pos"))
+    return positioned.withColumn("draw", F.when(place > 0, place.cast("int")))
+
+
+def _banded(daily: DataFrame, fraction: float, seed: int, margin: float) -> DataFrame:
+    """Every day with its home's sample statistics and band, in one per-home window."""
+    whole = Window.partitionBy("home_id")
+    drawn = F.when(F.col("draw").isNotNull(), F.col("activity"))
+    return (
+        _with_draws(daily, fraction, seed)
+        .withColumn("sample_size", F.count(drawn).over(whole).cast("int"))
+        .withColumn("mean", F.avg(drawn).over(whole))
+        .withColumn("sd", F.stddev_samp(drawn).over(whole))
+        .withColumn("lower", F.col("mean") - margin * F.col("sd"))
+        .withColumn("upper", F.col("mean") + margin * F.col("sd"))
+    )
+
+
 def sampled_days(
     daily: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``(home_id, day, draw, activity)`` for the seeded sample of each home's days."""
-    positioned = positioned_days(daily)
-    draws = positioned.filter(F.col("pos") == 0).select(
-        "home_id", F.posexplode(sample_positions("n_days", fraction, seed)).alias("draw0", "pos")
-    )
-    return positioned.join(draws, ["home_id", "pos"]).select(
-        "home_id", "day", (F.col("draw0") + 1).cast("int").alias("draw"), "activity"
-    )
+    return _with_draws(daily, fraction, seed).filter(F.col("draw").isNotNull()).select("home_id", "day", "draw", "activity")
 
 
 def activity_bands(
@@ -75,33 +95,26 @@ def activity_bands(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """Per home: active days, sample size, sample mean and sd, and the band around it."""
-    homes = daily.groupBy("home_id").agg(F.count(F.lit(1)).alias("n_days"))
-    stats = sampled_days(daily, fraction, seed).groupBy("home_id").agg(
-        F.count(F.lit(1)).alias("sample_size"),
-        F.avg("activity").alias("mean"),
-        F.stddev_samp("activity").alias("sd"),
-    )
-    return homes.join(stats, "home_id", "left").select(
-        "home_id",
-        "n_days",
-        F.coalesce("sample_size", F.lit(0)).cast("int").alias("sample_size"),
-        "mean",
-        "sd",
-        (F.col("mean") - margin * F.col("sd")).alias("lower"),
-        (F.col("mean") + margin * F.col("sd")).alias("upper"),
+    return (
+        _banded(daily, fraction, seed, margin)
+        .filter(F.col("pos") == 0)
+        .select("home_id", "n_days", "sample_size", "mean", "sd", "lower", "upper")
     )
 
 
-def classify_days(daily: DataFrame, bands: DataFrame) -> DataFrame:
+def classify(banded: DataFrame) -> DataFrame:
     """Label each day against its home's band; strict comparisons, null band is medio."""
     level = (
         F.when(F.col("activity") > F.col("upper"), F.lit("alto"))
         .when(F.col("activity") < F.col("lower"), F.lit("bajo"))
         .otherwise(F.lit("medio"))
     )
-    return daily.join(bands.select("home_id", "lower", "upper"), "home_id", "left").select(
-        "home_id", "day", "activity", level.alias("level")
-    )
+    return banded.select("home_id", "day", "activity", level.alias("level"))
+
+
+def classify_days(daily: DataFrame, bands: DataFrame) -> DataFrame:
+    """Label days against a separately computed band table."""
+    return classify(daily.join(bands.select("home_id", "lower", "upper"), "home_id", "left"))
 
 
 def activity_report(
@@ -110,7 +123,8 @@ def activity_report(
     seed: int = DEFAULT_SEED,
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
-    return classify_days(daily, activity_bands(daily, fraction, seed, margin))
+    """Daily levels from one pass over the daily counts (no self-join)."""
+    return classify(_banded(daily, fraction, seed, margin))
 
 
 def level_rank(level: str = "level"):

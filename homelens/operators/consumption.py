@@ -132,15 +132,36 @@ def approx_quantiles(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
     )
 
 
+def filled_long(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
+    """``(home_id, sensor, pos, ts, raw, watts)``: each reading's own value and the gap fill."""
+    positioned = with_positions(readings)
+    long = unpivot_readings(positioned, ["home_id", "pos", "ts"], sensors).withColumnRenamed("watts", "raw")
+    return fill_linear(long, ["home_id", "sensor"], "pos", "raw", out_col="watts")
+
+
 def interpolated_series(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
     """Linear gap fill by row position per home and sensor.
 
     Positions are renumbered 1..n by ``seq`` after de-duplication and filtering.
     Returns ``(home_id, sensor, pos, ts, watts)``.
     """
-    positioned = with_positions(readings)
-    long = unpivot_readings(positioned, ["home_id", "pos", "ts"], sensors)
-    return fill_linear(long, ["home_id", "sensor"], "pos", "watts").select("home_id", "sensor", "pos", "ts", "watts")
+    return filled_long(readings, sensors).select("home_id", "sensor", "pos", "ts", "watts")
+
+
+def report_from_series(series: DataFrame, known: Sequence[str] = KNOWN_SENSORS) -> DataFrame:
+    """Totals and peaks of the raw values and box statistics of the filled ones.
+
+    ``series`` is :func:`filled_long` output; the home's peak power (largest known
+    sensor reading) is a window maximum over its per-sensor peaks.
+    """
+    is_known = F.col("sensor").isin(list(known))
+    sums = series.groupBy("home_id", "sensor").agg(
+        F.coalesce(F.sum("raw"), F.lit(0.0)).alias("total"),
+        F.max(F.when(is_known, F.col("raw"))).alias("peak"),
+    )
+    box = box_stats(series.select("home_id", "sensor", "watts")).drop("n")
+    per_home = Window.partitionBy("home_id")
+    return sums.join(box, ["home_id", "sensor"], "left").withColumn("peak_power", F.max("peak").over(per_home))
 
 
 def box_stats(series: DataFrame) -> DataFrame:

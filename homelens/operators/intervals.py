@@ -6,10 +6,13 @@ buckets; bucket ``k = 1..K`` covers ``[hi - k*w, hi - (k-1)*w)``. The newest day
 and any remainder older than ``hi - K*w`` fall outside, which is why this is not
 Spark's epoch-anchored ``window()``.
 
-Assignment is arithmetic: an event at ``ts < hi`` is in bucket
-``(hi - ts - 1us) div w + 1``, so events meet their series' bounds through an
-equi-join on the series key (a per-series table that the adaptive planner
-broadcasts when it is small) instead of a range join.
+When the width divides a day (the daily anomaly grid, six-hour buckets) buckets
+start at fixed offsets after midnight, so events are counted once per
+``(series, slot, sensor)`` and the bounds, sensor lists and grid are all derived
+from that small aggregate. Other widths use arithmetic: an event at ``ts < hi`` is
+in bucket ``(hi - ts - 1us) div w + 1``, so events meet their series' bounds through
+an equi-join on the series key (a per-series table the adaptive planner broadcasts
+when it is small) instead of a range join.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homelens.functions.timeparse import midnight, seconds_since_midnight
+from homelens.functions.timeparse import midnight
 
 DAY_SECONDS = 86400
 
@@ -86,9 +89,45 @@ def sensor_lists(events: DataFrame, key: str = "home_id") -> DataFrame:
     return events.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
 
 
+def slot_counts(events: DataFrame, width_sec: int, key: str = "home_id") -> DataFrame:
+    """Counts per ``(key, slot, sensor_id)`` for a width that divides a day.
+
+    Such buckets never straddle midnight and start at multiples of the width after
+    it, so an event's bucket does not depend on its series' bounds: events are
+    counted once, before anything is known about the grid.
+    """
+    w_us = _check_width(width_sec) * 1_000_000
+    since_midnight = F.timestamp_diff("MICROSECOND", midnight("ts"), F.col("ts"))
+    slot = F.timestamp_add("SECOND", F.floor(since_midnight / F.lit(w_us)) * F.lit(width_sec), midnight("ts"))
+    return events.groupBy(key, slot.alias("interval_start"), "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _slot_bounds(slots: DataFrame, key: str) -> DataFrame:
+    return slots.groupBy(key).agg(F.min("interval_start").alias("first_ts"), F.max("interval_start").alias("last_ts"))
+
+
+def _inside_grid(slots: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
+    """Slots on dates before the series' newest date (the oldest day is whole)."""
+    last = bounds.select(key, F.to_date("last_ts").alias("_last_day"))
+    return slots.join(last, key).filter(F.to_date("interval_start") < F.col("_last_day")).drop("_last_day")
+
+
+def _grid_counts(events: DataFrame, width_sec: int, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(bounds, inside_counts, sensors)`` for one width, by the cheapest exact route."""
+    if DAY_SECONDS % _check_width(width_sec) == 0:
+        slots = slot_counts(events, width_sec, key)
+        bounds = _slot_bounds(slots, key)
+        sensors = slots.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
+        return bounds, _inside_grid(slots, bounds, key), sensors
+    bounds = time_bounds(events, key)
+    counts = count_by_interval(assign_intervals(events, bounds, width_sec, key), key)
+    return bounds, counts, sensor_lists(events, key)
+
+
 def sparse_counts(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
     """Non-zero ``(key, interval_start, sensor_id, n)`` for one width."""
-    return count_by_interval(assign_intervals(events, time_bounds(events, key), width_sec, key), key)
+    _, counts, _ = _grid_counts(events, width_sec, key)
+    return counts.select(key, "interval_start", "sensor_id", "n")
 
 
 def bucket_rows(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
@@ -97,8 +136,7 @@ def bucket_rows(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "hom
     ``counts`` holds the non-zero cells only (an empty map for an empty bucket) and
     ``sensors`` the series' sensor ids; zero cells are produced on expansion.
     """
-    bounds = time_bounds(events, key)
-    counts = count_by_interval(assign_intervals(events, bounds, width_sec, key), key)
+    bounds, counts, sensors = _grid_counts(events, width_sec, key)
     maps = counts.groupBy(key, "interval_start").agg(
         F.map_from_entries(F.collect_list(F.struct("sensor_id", "n"))).alias("counts")
     )
@@ -106,7 +144,7 @@ def bucket_rows(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "hom
     empty = F.create_map().cast("map<int,bigint>")
     return (
         grid.join(maps, [key, "interval_start"], "left")
-        .join(sensor_lists(events, key), key)
+        .join(sensors, key)
         .select(key, "interval_start", F.coalesce("counts", empty).alias("counts"), "sensors")
     )
 

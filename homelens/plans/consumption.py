@@ -131,32 +131,22 @@ def consumption_report(
     good, quarantine = co.parse_readings(_wide(spark, tables_dir))
     if quarantine_path is not None:
         write_table(quarantine, quarantine_path)
-    selected = co.filter_time_range(co.dedup_readings(good), start, end)
-    series = co.interpolated_series(selected)
+    series = co.filled_long(co.filter_time_range(co.dedup_readings(good), start, end))
     if series_path is not None:
         write_partitioned(series, series_path, ["home_id"])
         series = spark.read.parquet(series_path)
-    totals = co.sensor_totals(selected)
-    peaks = co.sensor_peaks(selected)
-    home_peak = co.peak_power(selected)
-    box = co.box_stats(series).drop("n")
-    report = (
-        totals.join(peaks, ["home_id", "sensor"], "left")
-        .join(box, ["home_id", "sensor"], "left")
-        .join(home_peak, "home_id", "left")
-        .select(
-            "home_id",
-            "sensor",
-            "total",
-            "peak",
-            "q1",
-            "median",
-            "q3",
-            "lower_whisker",
-            "upper_whisker",
-            "n_outliers",
-            "peak_power",
-        )
+    report = co.report_from_series(series).select(
+        "home_id",
+        "sensor",
+        "total",
+        "peak",
+        "q1",
+        "median",
+        "q3",
+        "lower_whisker",
+        "upper_whisker",
+        "n_outliers",
+        "peak_power",
     )
     if output_path is None:
         return report
