@@ -6,6 +6,9 @@ sub-buckets whose key is monotone in the sort order (an hour of the timestamp, a
 range of ``seq``), runs the window inside ``(group, bucket)``, and stitches the
 buckets together through a small per-bucket summary table that is one row per
 bucket. Results equal the single-window computation.
+
+The windowed pass is written once to the checkpoint folder before the summary is
+taken from it, so the two reads of it do not recompute the plan upstream.
 """
 
 from __future__ import annotations
@@ -15,14 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homelens.session import materialize
+
 # Rows per sub-bucket for dense integer orderings such as `seq` or `pos`.
 DEFAULT_BUCKET_ROWS = 1 << 16
 
 
-def _cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 def seq_bucket(col: str, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
     return F.floor(F.col(col) / F.lit(rows))
 
@@ -41,7 +42,8 @@ def rank_within(
     ``bucket_descending``), so that every row of an earlier bucket sorts first.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = materialize(df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(inner)))
     bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()
     earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -49,10 +51,8 @@ def rank_within(
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
-        b.withColumn("_r", F.row_number().over(inner))
-        .join(offsets, [*keys, "_bucket"])
+        b.join(offsets, [*keys, "_bucket"])
         .withColumn(rank_col, (F.col("_r") + F.col("_offset")).cast("long"))
         .drop("_bucket", "_r", "_offset")
     )
@@ -72,11 +72,13 @@ def count_rises(
     ``bucket`` must be non-decreasing in ``order_col``.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    b = b.withColumn(
-        "_up", F.coalesce((F.col(value_col) > F.lag(value_col).over(inner)).cast("int"), F.lit(0))
-    ).withColumn("_local", F.sum("_up").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    b = materialize(
+        df.withColumn("_bucket", bucket)
+        .withColumn("_prev", F.lag(value_col).over(inner))
+        .withColumn("_up", F.coalesce((F.col(value_col) > F.col("_prev")).cast("int"), F.lit(0)))
+        .withColumn("_local", F.sum("_up").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    )
     across = Window.partitionBy(*keys).orderBy("_bucket")
     summary = (
         b.groupBy(*keys, "_bucket")
@@ -101,7 +103,7 @@ def count_rises(
     return (
         b.join(summary, [*keys, "_bucket"])
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_up", "_local", "_offset")
+        .drop("_bucket", "_prev", "_up", "_local", "_offset")
     )
 
 
@@ -118,8 +120,8 @@ def next_in_order(
     in them.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    b = materialize(df.withColumn("_bucket", bucket).withColumn("_lead", F.lead(order_col).over(inner)))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     heads = (
         b.groupBy(*keys, "_bucket")
@@ -128,8 +130,7 @@ def next_in_order(
         .select(*keys, "_bucket", "_next_head")
     )
     return (
-        b.withColumn("_lead", F.lead(order_col).over(inner))
-        .join(heads, [*keys, "_bucket"])
+        b.join(heads, [*keys, "_bucket"])
         .withColumn(out_col, F.coalesce("_lead", "_next_head"))
         .drop("_bucket", "_lead", "_next_head")
     )
@@ -155,8 +156,10 @@ def fill_linear(
     b = df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_rows))).withColumn("_known", known)
     fwd = Window.partitionBy(*keys, "_bucket").orderBy(F.col(pos_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy(*keys, "_bucket").orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_prev_in", F.last("_known", ignorenulls=True).over(fwd)).withColumn(
-        "_next_in", F.last("_known", ignorenulls=True).over(bwd)
+    b = materialize(
+        b.withColumn("_prev_in", F.last("_known", ignorenulls=True).over(fwd)).withColumn(
+            "_next_in", F.last("_known", ignorenulls=True).over(bwd)
+        )
     )
     up = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
     down = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate in several passes (a per-bucket
+    summary and the windowed pass that joins it back): without it every pass would
+    recompute the shuffles upstream. The written copy also cuts lineage, so a lost
+    executor does not replay the whole upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
