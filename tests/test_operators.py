@@ -244,3 +244,42 @@ def test_count_files_bind_their_own_headers(spark):
     assert sorted(tuple(r) for r in back.select("path", "sensor_id", "n").collect()) == sorted(
         (p, s, n) for p, _, s, n in got
     )
+
+
+def test_dated_log_csv_round_trip_with_differing_headers(spark, tmp_path):
+    from homelens.sources.event_csv import read_event_csv, write_event_csv
+
+    a = spark.createDataFrame(
+        [("YH-00000001", 1, "2024-01-02 08:00:00", "53", "21,5 °C")],
+        "home_id string, seq long, `event-time` string, `event-id` string, `marquee-text` string",
+    )
+    b = spark.createDataFrame(
+        [("YH-00000002", 1, "07:00:00", "53.0", "2024-01-01 07:00:00")],
+        "home_id string, seq long, `event-time` string, `event-id` string, `full-date` string",
+    )
+    write_event_csv(a, str(tmp_path / "a"))
+    write_event_csv(b, str(tmp_path / "b"))
+    back = read_event_csv(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
+    rows = {r["home_id"]: r for r in back.collect()}
+    assert rows["YH-00000001"]["marquee-text"] == "21,5 °C"
+    assert rows["YH-00000001"]["full-date"] is None
+    assert rows["YH-00000002"]["full-date"] == "2024-01-01 07:00:00"
+    assert rows["YH-00000002"]["event-id"] == "53.0"
+
+
+def test_count_files_written_and_read_back(spark, tmp_path):
+    from homelens.sources.count_files import parse_count_lines, read_count_lines, write_count_files
+
+    ev = spark.createDataFrame(
+        [("YH-00000001", i, D(2024, 1, 1 + i % 3, 5), 10 + i % 2) for i in range(9)],
+        "home_id string, seq long, ts timestamp_ntz, sensor_id int",
+    )
+    rows = iv.bucket_rows(ev)
+    lines = iv.interval_lines(rows, iv.sensor_recency(ev))
+    write_count_files(lines, str(tmp_path / "counts"))
+    counts, quarantine = parse_count_lines(read_count_lines(spark, str(tmp_path / "counts")))
+    assert quarantine.count() == 0
+    expected = sorted((r["interval_start"], r["sensor_id"], r["n"]) for r in iv.dense_counts(rows).collect())
+    got = sorted((r["interval_start"], r["sensor_id"], r["n"]) for r in counts.collect())
+    assert got == expected
+    assert {r["home_id"] for r in counts.collect()} == {"YH-00000001"}
