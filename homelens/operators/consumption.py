@@ -209,10 +209,27 @@ def box_stats(series: DataFrame) -> DataFrame:
     )
 
 
-def head_rows(wide: DataFrame, limit: int = 5000) -> DataFrame:
-    """The first ``limit`` rows of each home by ``seq``, before any parsing."""
-    ranked = rank_within(wide.select("home_id", "seq"), ["home_id"], [F.col("seq").asc()], seq_bucket("seq"), rank_col="pos")
-    return ranked.filter(F.col("pos") <= limit)
+def head_rows(wide: DataFrame, limit: int = 5000, bucket_rows: int = 1 << 16) -> DataFrame:
+    """The first ``limit`` rows of each home by ``seq``, before any parsing.
+
+    Rows are counted per ``seq`` range first; only ranges that start before the
+    limit are ranked, so a long history is not sorted to keep its first rows.
+    """
+    keyed = wide.select("home_id", "seq", seq_bucket("seq", bucket_rows).alias("_bucket"))
+    earlier = Window.partitionBy("home_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        keyed.groupBy("home_id", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("home_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+        .filter(F.col("_offset") < limit)
+    )
+    inner = Window.partitionBy("home_id", "_bucket").orderBy("seq")
+    return (
+        keyed.join(offsets, ["home_id", "_bucket"])
+        .withColumn("pos", (F.row_number().over(inner) + F.col("_offset")).cast("long"))
+        .filter(F.col("pos") <= limit)
+        .select("home_id", "seq", "pos")
+    )
 
 
 def encode_sensor_names(values: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -118,11 +118,17 @@ def empty_columns_per_home(raw: DataFrame, candidates: tuple[str, ...] = CANDIDA
     return result
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Drop the columns that are null in every row, found in one aggregation pass."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
-    keep = [c for c in df.columns if counts[c] > 0]
-    return df.select(*keep)
+def drop_empty_columns(df: DataFrame, candidates: tuple[str, ...] | None = None) -> DataFrame:
+    """Drop the columns (of ``candidates``, default all) that are null in every row.
+
+    One aggregation pass over just those columns finds them; its single result row
+    is all that reaches the driver.
+    """
+    names = [c for c in (candidates or tuple(df.columns)) if c in df.columns]
+    if not names:
+        return df
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in names]).first()
+    return df.drop(*[c for c in names if counts[c] == 0])
 
 
 def drop_unused_columns(df: DataFrame, names: tuple[str, ...] = UNUSED_EVENT_COLUMNS) -> DataFrame:

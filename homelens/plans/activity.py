@@ -61,10 +61,14 @@ def activity_report(
 ) -> DataFrame:
     """Daily activity level (``alto``/``medio``/``bajo``) of every home and active day.
 
-    With ``output_path`` the levels are also written as a table partitioned by home
-    (only the homes present are replaced) and the written table is returned.
+    Unused export columns and text columns empty in every row are dropped first (a
+    missing text column reads as null, which no noise rule matches). With
+    ``output_path`` the levels are also written as a table partitioned by home (only
+    the homes present are replaced) and the written table is returned.
     """
-    raw = ev.drop_unused_columns(_raw(spark, tables_dir))
+    raw = ev.drop_empty_columns(
+        ev.drop_unused_columns(_raw(spark, tables_dir)), ("marquee_text", "marquee_text_2", "marquee_text_3")
+    )
     report = act.activity_report(act.daily_activity(ev.clean_events(raw)), fraction, seed, margin)
     if output_path is None:
         return report

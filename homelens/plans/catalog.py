@@ -37,10 +37,9 @@ def select_datasets(
     entries = resolve_catalog(catalog).filter((F.col("kind") == kind) & F.col("home_id").isNotNull())
     if labels is not None:
         entries = entries.filter(F.col("label").isin(list(labels)))
-    rows = events.select("home_id", "seq").distinct()
-    return entries.select("label", "home_id", "model_home_id").distinct().join(rows, "home_id").select(
-        "label", "home_id", "seq", "model_home_id"
-    )
+    chosen = entries.select("label", "home_id", "model_home_id").distinct()
+    rows = events.select("home_id", "seq").join(chosen.select("home_id").distinct(), "home_id", "left_semi").distinct()
+    return chosen.join(rows, "home_id").select("label", "home_id", "seq", "model_home_id")
 
 
 def dataset_selection(spark: SparkSession, tables_dir: str, labels: Iterable[str] | None = None) -> DataFrame:
