@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelens.functions.sampling import sample_positions
+from homelens.session import materialize
 
 # Activity levels, from most to least active.
 LEVELS: tuple[str, ...] = ("alto", "medio", "bajo")
@@ -32,9 +33,10 @@ def daily_sensor_matrix(clean: DataFrame) -> DataFrame:
 
     Counts are folded into one map per home-day and expanded against the home's
     sensor list, so the zero cells are produced by ``explode`` rather than by a join
-    of every day with every sensor.
+    of every day with every sensor. The small count table is written once because
+    both the maps and the sensor lists read it.
     """
-    counts = clean.groupBy("home_id", "day", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(clean.groupBy("home_id", "day", "sensor_id").agg(F.count(F.lit(1)).alias("n")))
     day_maps = counts.groupBy("home_id", "day").agg(
         F.map_from_entries(F.collect_list(F.struct("sensor_id", "n"))).alias("counts")
     )

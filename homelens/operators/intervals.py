@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelens.functions.timeparse import midnight
+from homelens.session import materialize
 
 DAY_SECONDS = 86400
 
@@ -113,15 +114,22 @@ def _inside_grid(slots: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
 
 
 def _grid_counts(events: DataFrame, width_sec: int, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(bounds, inside_counts, sensors)`` for one width, by the cheapest exact route."""
+    """``(bounds, inside_counts, sensors)`` for one width, by the cheapest exact route.
+
+    The small aggregate that bounds and sensor lists come from is written once, so the
+    events are scanned and de-duplicated once (twice for widths that do not divide a
+    day, whose assignment needs each event's time).
+    """
     if DAY_SECONDS % _check_width(width_sec) == 0:
-        slots = slot_counts(events, width_sec, key)
+        slots = materialize(slot_counts(events, width_sec, key))
         bounds = _slot_bounds(slots, key)
         sensors = slots.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
         return bounds, _inside_grid(slots, bounds, key), sensors
-    bounds = time_bounds(events, key)
+    days = materialize(slot_counts(events, DAY_SECONDS, key))
+    bounds = _slot_bounds(days, key)
+    sensors = days.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
     counts = count_by_interval(assign_intervals(events, bounds, width_sec, key), key)
-    return bounds, counts, sensor_lists(events, key)
+    return bounds, counts, sensors
 
 
 def sparse_counts(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:

@@ -72,19 +72,21 @@ def consumption_kpis(spark: SparkSession, tables_dir: str, start=None, end=None)
     """Peak known-sensor power per home and the span of the selected dates in days.
 
     The span defaults to the home's first and last reading dates and is reported even
-    when an inverted range leaves the data unfiltered.
+    when an inverted range leaves the data unfiltered. One aggregation computes both.
     """
     deduped = readings(spark, tables_dir)
-    peaks = co.peak_power(co.filter_time_range(deduped, start, end))
+    known = co.sensor_columns(deduped, co.KNOWN_SENSORS)
+    kept = co.filter_time_range(deduped, start, end)
+    in_range = F.lit(True) if kept is deduped else F.col("ts").between(
+        F.lit(str(start)).cast("timestamp_ntz"), F.lit(str(end)).cast("timestamp_ntz")
+    )
     if start is not None and end is not None:
         span = F.datediff(F.to_date(F.lit(str(end)).cast("timestamp_ntz")), F.to_date(F.lit(str(start)).cast("timestamp_ntz")))
-        spans = deduped.select("home_id").distinct().select("home_id", span.alias("selected_span_days"))
     else:
-        spans = deduped.groupBy("home_id").agg(
-            F.datediff(F.to_date(F.max("ts")), F.to_date(F.min("ts"))).alias("selected_span_days")
-        )
-    return spans.join(peaks, "home_id", "left").select(
-        "home_id", "peak_power", F.col("selected_span_days").cast("int").alias("selected_span_days")
+        span = F.datediff(F.to_date(F.max("ts")), F.to_date(F.min("ts")))
+    return deduped.groupBy("home_id").agg(
+        F.greatest(*[F.max(F.when(in_range, F.col(c))) for c in known]).alias("peak_power"),
+        span.cast("int").alias("selected_span_days"),
     )
 
 
