@@ -133,10 +133,26 @@ def approx_quantiles(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
 
 
 def filled_long(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
-    """``(home_id, sensor, pos, ts, raw, watts)``: each reading's own value and the gap fill."""
+    """``(home_id, sensor, pos, ts, raw, watts)``: each reading's own value and the gap fill.
+
+    A home usually fills only some sensor columns. Series that hold no value at all
+    stay null whatever the fill does, so only series with a value go through the
+    ordered windows; the empty ones are passed along unchanged.
+    """
     positioned = with_positions(readings)
+    cols = sensor_columns(positioned, sensors)
+    present = (
+        positioned.groupBy("home_id")
+        .agg(*[F.count(c).alias(c) for c in cols])
+        .unpivot("home_id", cols, "sensor", "_n")
+        .filter(F.col("_n") > 0)
+        .select("home_id", "sensor")
+    )
     long = unpivot_readings(positioned, ["home_id", "pos", "ts"], sensors).withColumnRenamed("watts", "raw")
-    return fill_linear(long, ["home_id", "sensor"], "pos", "raw", out_col="watts")
+    active = long.join(present, ["home_id", "sensor"], "left_semi")
+    idle = long.join(present, ["home_id", "sensor"], "left_anti").withColumn("watts", F.lit(None).cast("double"))
+    filled = fill_linear(active, ["home_id", "sensor"], "pos", "raw", out_col="watts")
+    return filled.unionByName(idle)
 
 
 def interpolated_series(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
