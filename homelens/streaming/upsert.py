@@ -1,27 +1,47 @@
 """Incremental daily activity: merge each arriving batch and relabel only touched homes.
 
-Each batch of activity rows is first merged into a landed-events table partitioned by
-home (de-duplicated on ``(home_id, seq)``), then the daily counts and levels of the
-homes the batch touches are recomputed from their landed events and written over
-those homes' partitions of the levels table. A home's band depends on all of its
-days, so a touched home is relabelled whole; untouched homes keep their rows.
-Replaying a batch rewrites the same content.
+A batch of activity rows is handled in four small steps, none of which rereads a
+home's whole event history:
+
+1. rows whose ``(home_id, seq)`` is already landed are dropped, checking only the
+   landed partitions of the ``(home, day)`` pairs the batch touches;
+2. the new rows are merged into the landed-events table, partitioned by home and day;
+3. their non-noise counts are added to the stored daily counts of those days;
+4. the levels of every touched home are recomputed from its daily counts (one row
+   per day) and written over that home's partition of the levels table, since a
+   home's band depends on all of its days.
+
+Homes the batch does not touch keep their rows, and replaying a batch changes
+nothing: its rows are all landed already, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homelens.functions.noise import is_noise
 from homelens.operators import activity as act
-from homelens.operators import events as ev
-from homelens.sources.landing import land_activity_events, merge_partitions
+from homelens.session import materialize
+from homelens.sources.landing import land_activity_events, merge_partitions, read_if_exists
 from homelens.sources.writers import write_partitioned
 
 
+def new_events(spark: SparkSession, good: DataFrame, events_path: str) -> DataFrame:
+    """Rows of ``good`` whose ``(home_id, seq)`` is not landed yet."""
+    landed = read_if_exists(spark, events_path)
+    if landed is None:
+        return good
+    touched = good.select("home_id", "day").distinct()
+    known = landed.join(touched, ["home_id", "day"], "left_semi").select("home_id", "seq")
+    return good.join(known, ["home_id", "seq"], "left_anti")
+
+
 def upsert_daily_activity(
     spark: SparkSession,
     batch: DataFrame,
     events_path: str,
+    counts_path: str,
     levels_path: str,
     fraction: float = act.DEFAULT_FRACTION,
     seed: int = act.DEFAULT_SEED,
@@ -29,12 +49,27 @@ def upsert_daily_activity(
 ) -> None:
     """Merge one batch of raw activity rows and refresh the touched homes' levels."""
     good, _ = land_activity_events(batch)
-    merge_partitions(spark, good, events_path, ["home_id"], ["home_id", "seq"])
-    touched = good.select("home_id").distinct()
-    landed = spark.read.parquet(events_path).join(touched, "home_id", "left_semi")
-    clean = ev.without_noise(landed).select("home_id", "seq", "day")
-    levels = act.activity_report(act.daily_activity(clean), fraction, seed, margin)
-    write_partitioned(levels, levels_path, ["home_id"])
+    fresh = materialize(new_events(spark, good, events_path))
+    if fresh.isEmpty():
+        return
+    merge_partitions(spark, fresh, events_path, ["home_id", "day"], ["home_id", "seq"])
+
+    added = fresh.filter(~is_noise("text1", "text2", "text3")).groupBy("home_id", "day").agg(
+        F.count(F.lit(1)).alias("added")
+    )
+    stored = read_if_exists(spark, counts_path)
+    if stored is None:
+        updated = added.select("home_id", "day", F.col("added").alias("activity"))
+    else:
+        updated = (
+            added.join(stored.select("home_id", "day", "activity"), ["home_id", "day"], "left")
+            .select("home_id", "day", (F.coalesce("activity", F.lit(0)) + F.col("added")).alias("activity"))
+        )
+    merge_partitions(spark, updated, counts_path, ["home_id"], ["home_id", "day"])
+
+    touched = fresh.select("home_id").distinct()
+    daily = spark.read.parquet(counts_path).join(touched, "home_id", "left_semi").select("home_id", "day", "activity")
+    write_partitioned(act.activity_report(daily, fraction, seed, margin), levels_path, ["home_id"])
 
 
 def read_levels(spark: SparkSession, levels_path: str) -> DataFrame:
