@@ -138,6 +138,34 @@ def sparse_counts(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "h
     return counts.select(key, "interval_start", "sensor_id", "n")
 
 
+def sparse_counts_for_widths(events: DataFrame, widths, key: str = "home_id") -> DataFrame:
+    """Non-zero counts for several widths at once, with ``width_sec`` naming each.
+
+    Widths that divide a day are rolled up from one slot aggregate at their greatest
+    common divisor, which also gives every series' bounds; only the other widths go
+    back to the events.
+    """
+    from functools import reduce
+    from math import gcd
+
+    widths = [_check_width(w) for w in widths]
+    aligned = [w for w in widths if DAY_SECONDS % w == 0]
+    base = reduce(gcd, aligned, DAY_SECONDS)
+    slots = materialize(slot_counts(events, base, key))
+    bounds = _slot_bounds(slots, key)
+    inside = _inside_grid(slots, bounds, key)
+    runs = []
+    for w in widths:
+        if w in aligned:
+            since = F.timestamp_diff("SECOND", midnight("interval_start"), F.col("interval_start"))
+            start = F.timestamp_add("SECOND", F.floor(since / F.lit(w)) * F.lit(w), midnight("interval_start"))
+            counts = inside.groupBy(key, start.alias("interval_start"), "sensor_id").agg(F.sum("n").alias("n"))
+        else:
+            counts = count_by_interval(assign_intervals(events, bounds, w, key), key)
+        runs.append(counts.select(F.lit(w).cast("int").alias("width_sec"), key, "interval_start", "sensor_id", F.col("n").cast("long").alias("n")))
+    return reduce(lambda a, b: a.unionByName(b), runs)
+
+
 def bucket_rows(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
     """One row per grid bucket: ``(key, interval_start, counts MAP<INT,BIGINT>, sensors)``.
 

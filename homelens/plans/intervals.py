@@ -7,7 +7,6 @@ They read every usable activity event (no noise filter, one row per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homelens.operators import anomaly as an
 from homelens.operators import events as ev
@@ -58,15 +57,7 @@ def interval_counts_sparse(
     spark: SparkSession, tables_dir: str, widths: tuple[int, ...] = SPARSE_WIDTHS
 ) -> DataFrame:
     """Non-zero bucket counts for several widths, ``width_sec`` naming each run."""
-    events = grid_events(spark, tables_dir)
-    runs = [
-        iv.sparse_counts(events, w).select(F.lit(w).cast("int").alias("width_sec"), "home_id", "interval_start", "sensor_id", "n")
-        for w in widths
-    ]
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
+    return iv.sparse_counts_for_widths(grid_events(spark, tables_dir), widths)
 
 
 def interval_features(spark: SparkSession, tables_dir: str, width_sec: int = 86400) -> DataFrame:
