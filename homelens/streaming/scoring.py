@@ -45,16 +45,7 @@ def score_closed_days(counts: DataFrame, models: DataFrame) -> DataFrame:
     )
     aligned = rows.join(models.select("home_id", "sensor_ids"), "home_id")
     feats = fe.feature_rows(aligned, sensors_col="sensor_ids")
-    stats = models.select(
-        "home_id",
-        F.inline(
-            F.arrays_zip(
-                F.concat(F.array(F.lit(-1)), F.col("sensor_ids")).alias("feature"),
-                F.col("means").alias("mean"),
-                F.col("stddevs").alias("sd"),
-            )
-        ),
-    )
+    stats = mo.stored_scaling(models)
     tensors = fe.day_tensors(fe.standardize_with(feats, stats))
     errors = mo.reconstruction_errors(tensors, models)
     return errors.join(models.select("home_id", "threshold"), "home_id").withColumn(
