@@ -283,3 +283,40 @@ def test_count_files_written_and_read_back(spark, tmp_path):
     got = sorted((r["interval_start"], r["sensor_id"], r["n"]) for r in counts.collect())
     assert got == expected
     assert {r["home_id"] for r in counts.collect()} == {"YH-00000001"}
+
+
+def _xlsx(path, shared, sheet_rows):
+    import zipfile
+
+    sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    rows = "".join(f'<row r="{r}">{cells}</row>' for r, cells in sheet_rows)
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{rows}</sheetData></worksheet>")
+
+
+def test_workbooks_decode_on_executors_and_bad_files_are_reported(spark, tmp_path):
+    from homelens.sources.workbooks import file_report, read_workbooks
+
+    folder = tmp_path / "books"
+    folder.mkdir()
+    header = '<c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c>'
+    first = '<c r="A2"><v>1.5</v></c><c r="B2" t="inlineStr"><is><t>x</t></is></c><c r="C2" t="s"><v>2</v></c>'
+    second = '<c r="C3" t="b"><v>1</v></c>'
+    _xlsx(folder / "power_YH-00000007.xlsx", ["fecha", "luz_cocina", "On"], [(1, header), (2, first), (3, second)])
+    # Made up for the test: a workbook cut short, which cannot be decoded.
+    (folder / "broken_YH-00000008.xlsx").write_bytes(b"PK\x03\x04 cut short")
+    cells = read_workbooks(spark, str(folder))
+    good = sorted((r["seq"], r["column"], r["value"]) for r in cells.filter("error is null").collect())
+    assert good == [(1, "Unnamed: 1", "x"), (1, "fecha", "1.5"), (1, "luz_cocina", "On"), (2, "luz_cocina", "True")]
+    report = {r["home_id"]: r for r in file_report(cells).collect()}
+    assert report["YH-00000007"]["n_rows"] == 2 and report["YH-00000007"]["error"] is None
+    assert report["YH-00000008"]["error"].startswith("BadZipFile")
