@@ -43,11 +43,19 @@ def time_bounds(events: DataFrame, key: str = "home_id") -> DataFrame:
     )
 
 
-def grid_bounds(bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
-    """``(key, hi, n_buckets)``: newest midnight and the number of whole buckets."""
+def grid_bounds(
+    bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id", include_last_day: bool = False
+) -> DataFrame:
+    """``(key, hi, n_buckets)``: the grid's end and the number of whole buckets.
+
+    The grid ends at the newest day's midnight, leaving that (possibly partial) day
+    out; with ``include_last_day`` it ends a day later and keeps it.
+    """
     w = _check_width(width_sec)
     lo = midnight("first_ts")
     hi = midnight("last_ts")
+    if include_last_day:
+        hi = F.timestamp_add("SECOND", F.lit(DAY_SECONDS), hi)
     return bounds.select(
         key,
         hi.alias("hi"),
@@ -55,10 +63,12 @@ def grid_bounds(bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "hom
     )
 
 
-def interval_grid(bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
+def interval_grid(
+    bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id", include_last_day: bool = False
+) -> DataFrame:
     """``(key, bucket, interval_start)`` for buckets ``1..K``; series with ``K = 0`` vanish."""
     w = _check_width(width_sec)
-    g = grid_bounds(bounds, w, key).filter(F.col("n_buckets") >= 1)
+    g = grid_bounds(bounds, w, key, include_last_day).filter(F.col("n_buckets") >= 1)
     return g.select(key, "hi", F.explode(F.sequence(F.lit(1), F.col("n_buckets"))).alias("bucket")).select(
         key,
         F.col("bucket").cast("int").alias("bucket"),
@@ -66,10 +76,16 @@ def interval_grid(bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "h
     )
 
 
-def assign_intervals(events: DataFrame, bounds: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
+def assign_intervals(
+    events: DataFrame,
+    bounds: DataFrame,
+    width_sec: int = DAY_SECONDS,
+    key: str = "home_id",
+    include_last_day: bool = False,
+) -> DataFrame:
     """Events inside the grid with their ``interval_start``; the rest are dropped."""
     w = _check_width(width_sec)
-    g = grid_bounds(bounds, w, key)
+    g = grid_bounds(bounds, w, key, include_last_day)
     before_hi = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("hi"))
     k = F.floor((before_hi - F.lit(1)) / F.lit(w * 1_000_000)) + F.lit(1)
     return (
@@ -107,13 +123,16 @@ def _slot_bounds(slots: DataFrame, key: str) -> DataFrame:
     return slots.groupBy(key).agg(F.min("interval_start").alias("first_ts"), F.max("interval_start").alias("last_ts"))
 
 
-def _inside_grid(slots: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
-    """Slots on dates before the series' newest date (the oldest day is whole)."""
-    last = bounds.select(key, F.to_date("last_ts").alias("_last_day"))
-    return slots.join(last, key).filter(F.to_date("interval_start") < F.col("_last_day")).drop("_last_day")
+def _inside_grid(slots: DataFrame, bounds: DataFrame, key: str, include_last_day: bool = False) -> DataFrame:
+    """Slots on dates before the grid's end (the oldest day is whole)."""
+    end = F.date_add(F.to_date("last_ts"), 1) if include_last_day else F.to_date("last_ts")
+    last = bounds.select(key, end.alias("_end_day"))
+    return slots.join(last, key).filter(F.to_date("interval_start") < F.col("_end_day")).drop("_end_day")
 
 
-def _grid_counts(events: DataFrame, width_sec: int, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _grid_counts(
+    events: DataFrame, width_sec: int, key: str, include_last_day: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(bounds, inside_counts, sensors)`` for one width, by the cheapest exact route.
 
     The small aggregate that bounds and sensor lists come from is written once, so the
@@ -124,11 +143,11 @@ def _grid_counts(events: DataFrame, width_sec: int, key: str) -> tuple[DataFrame
         slots = materialize(slot_counts(events, width_sec, key))
         bounds = _slot_bounds(slots, key)
         sensors = slots.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
-        return bounds, _inside_grid(slots, bounds, key), sensors
+        return bounds, _inside_grid(slots, bounds, key, include_last_day), sensors
     days = materialize(slot_counts(events, DAY_SECONDS, key))
     bounds = _slot_bounds(days, key)
     sensors = days.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
-    counts = count_by_interval(assign_intervals(events, bounds, width_sec, key), key)
+    counts = count_by_interval(assign_intervals(events, bounds, width_sec, key, include_last_day), key)
     return bounds, counts, sensors
 
 
@@ -166,17 +185,19 @@ def sparse_counts_for_widths(events: DataFrame, widths, key: str = "home_id") ->
     return reduce(lambda a, b: a.unionByName(b), runs)
 
 
-def bucket_rows(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
+def bucket_rows(
+    events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id", include_last_day: bool = False
+) -> DataFrame:
     """One row per grid bucket: ``(key, interval_start, counts MAP<INT,BIGINT>, sensors)``.
 
     ``counts`` holds the non-zero cells only (an empty map for an empty bucket) and
     ``sensors`` the series' sensor ids; zero cells are produced on expansion.
     """
-    bounds, counts, sensors = _grid_counts(events, width_sec, key)
+    bounds, counts, sensors = _grid_counts(events, width_sec, key, include_last_day)
     maps = counts.groupBy(key, "interval_start").agg(
         F.map_from_entries(F.collect_list(F.struct("sensor_id", "n"))).alias("counts")
     )
-    grid = interval_grid(bounds, width_sec, key)
+    grid = interval_grid(bounds, width_sec, key, include_last_day)
     empty = F.create_map().cast("map<int,bigint>")
     return (
         grid.join(maps, [key, "interval_start"], "left")
@@ -195,9 +216,11 @@ def dense_counts(rows: DataFrame, key: str = "home_id") -> DataFrame:
     )
 
 
-def interval_summary(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
+def interval_summary(
+    events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id", include_last_day: bool = False
+) -> DataFrame:
     """Dense counts per bucket and sensor; the anomaly model's input."""
-    return dense_counts(bucket_rows(events, width_sec, key), key)
+    return dense_counts(bucket_rows(events, width_sec, key, include_last_day), key)
 
 
 def sensor_recency(events: DataFrame, key: str = "home_id") -> DataFrame:

@@ -320,3 +320,12 @@ def test_workbooks_decode_on_executors_and_bad_files_are_reported(spark, tmp_pat
     report = {r["home_id"]: r for r in file_report(cells).collect()}
     assert report["YH-00000007"]["n_rows"] == 2 and report["YH-00000007"]["error"] is None
     assert report["YH-00000008"]["error"].startswith("BadZipFile")
+
+
+def test_grid_can_keep_the_newest_day(spark):
+    ev = _events(spark, [("H", 1, D(2024, 1, 1, 1), 1), ("H", 2, D(2024, 1, 3, 12), 2), ("H", 3, D(2024, 1, 3, 13), 2)])
+    default = {(r["interval_start"].day, r["sensor_id"]): r["n"] for r in iv.interval_summary(ev).collect()}
+    kept = {(r["interval_start"].day, r["sensor_id"]): r["n"] for r in iv.interval_summary(ev, include_last_day=True).collect()}
+    assert sorted({d for d, _ in default}) == [1, 2]
+    assert sorted({d for d, _ in kept}) == [1, 2, 3]
+    assert kept[(3, 2)] == 2 and sum(kept.values()) == 3
