@@ -57,24 +57,34 @@ def positioned_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _with_draws(daily: DataFrame, fraction: float, seed: int) -> DataFrame:
+def _with_draws(daily: DataFrame, fraction: float, seed: int, method: str = "permutation") -> DataFrame:
     """Adds ``draw``: the day's 1-based place in its home's sample, null if not drawn.
 
+    ``permutation`` (the default) reproduces the seeded NumPy permutation exactly.
     The sample depends only on the home's day count, so the positions are computed
     per row from ``n_days`` (cached per distinct count inside each Python worker) and
-    no join back to the days is needed.
+    no join back to the days is needed. ``hash`` draws a sample of the same size
+    entirely in the JVM, ranking days by a seeded hash of home and date; it is
+    reproducible but picks other days.
     """
     positioned = positioned_days(daily)
-    place = F.array_position(sample_positions("n_days", fraction, seed), F.col("pos"))
-    return positioned.withColumn("draw", F.when(place > 0, place.cast("int")))
-
-
-def _banded(daily: DataFrame, fraction: float, seed: int, margin: float) -> DataFrame:
+    if method == "permutation":
+        place = F.array_position(sample_positions("n_days", fraction, seed), F.col("pos"))
+        return positioned.withColumn("draw", F.when(place > 0, place.cast("int")))
+    if method != "hash":
+        raise ValueError(f"unknown sampling method {method!r}")
+    size = F.bround(F.lit(fraction) * F.col("n_days"), 0)
+    by_hash = Window.partitionBy("home_id").orderBy(F.xxhash64(F.lit(seed), "home_id", "day"), "day")
+    place = F.row_number().over(by_hash)
+    return positioned.withColumn("draw", F.when(place <= size, place.cast("int")))
+
+
+def _banded(daily: DataFrame, fraction: float, seed: int, margin: float, method: str = "permutation") -> DataFrame:
     """Every day with its home's sample statistics and band, in one per-home window."""
     whole = Window.partitionBy("home_id")
     drawn = F.when(F.col("draw").isNotNull(), F.col("activity"))
     return (
-        _with_draws(daily, fraction, seed)
+        _with_draws(daily, fraction, seed, method)
         .withColumn("sample_size", F.count(drawn).over(whole).cast("int"))
         .withColumn("mean", F.avg(drawn).over(whole))
         .withColumn("sd", F.stddev_samp(drawn).over(whole))
@@ -84,10 +94,10 @@ def _banded(daily: DataFrame, fraction: float, seed: int, margin: float) -> Data
 
 
 def sampled_days(
-    daily: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
+    daily: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED, method: str = "permutation"
 ) -> DataFrame:
     """``(home_id, day, draw, activity)`` for the seeded sample of each home's days."""
-    return _with_draws(daily, fraction, seed).filter(F.col("draw").isNotNull()).select("home_id", "day", "draw", "activity")
+    return _with_draws(daily, fraction, seed, method).filter(F.col("draw").isNotNull()).select("home_id", "day", "draw", "activity")
 
 
 def activity_bands(
@@ -95,10 +105,11 @@ def activity_bands(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     margin: float = DEFAULT_MARGIN,
+    method: str = "permutation",
 ) -> DataFrame:
     """Per home: active days, sample size, sample mean and sd, and the band around it."""
     return (
-        _banded(daily, fraction, seed, margin)
+        _banded(daily, fraction, seed, margin, method)
         .filter(F.col("pos") == 0)
         .select("home_id", "n_days", "sample_size", "mean", "sd", "lower", "upper")
     )
@@ -124,9 +135,10 @@ def activity_report(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     margin: float = DEFAULT_MARGIN,
+    method: str = "permutation",
 ) -> DataFrame:
     """Daily levels from one pass over the daily counts (no self-join)."""
-    return classify(_banded(daily, fraction, seed, margin))
+    return classify(_banded(daily, fraction, seed, margin, method))
 
 
 def level_rank(level: str = "level"):

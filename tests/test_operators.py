@@ -329,3 +329,13 @@ def test_grid_can_keep_the_newest_day(spark):
     assert sorted({d for d, _ in default}) == [1, 2]
     assert sorted({d for d, _ in kept}) == [1, 2, 3]
     assert kept[(3, 2)] == 2 and sum(kept.values()) == 3
+
+
+def test_hash_sample_has_the_permutation_size(spark):
+    for totals in (range(10, 101, 10), [1, 5, 50, 500], range(1, 16)):
+        daily = _daily(spark, totals)
+        by_hash = act.activity_bands(daily, method="hash").collect()[0]
+        exact = act.activity_bands(daily).collect()[0]
+        assert by_hash["sample_size"] == exact["sample_size"]
+    with pytest.raises(ValueError):
+        act.sampled_days(_daily(spark, [1, 2]), method="other")
