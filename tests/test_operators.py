@@ -304,7 +304,7 @@ def _xlsx(path, shared, sheet_rows):
 
 
 def test_workbooks_decode_on_executors_and_bad_files_are_reported(spark, tmp_path):
-    from homelens.sources.workbooks import file_report, read_workbooks
+    from homelens.sources.workbooks import file_report, read_workbooks, wide_rows
 
     folder = tmp_path / "books"
     folder.mkdir()
@@ -319,6 +319,8 @@ def test_workbooks_decode_on_executors_and_bad_files_are_reported(spark, tmp_pat
     assert good == [(1, "Unnamed: 1", "x"), (1, "fecha", "1.5"), (1, "luz_cocina", "On"), (2, "luz_cocina", "True")]
     report = {r["home_id"]: r for r in file_report(cells).collect()}
     assert report["YH-00000007"]["n_rows"] == 2 and report["YH-00000007"]["error"] is None
+    wide = sorted(tuple(r)[2:] for r in wide_rows(cells, ["fecha", "luz_cocina"], {"luz_cocina": "kitchen"}).collect())
+    assert wide == [(1, "1.5", "On"), (2, None, "True")]
     assert report["YH-00000008"]["error"].startswith("BadZipFile")
 
 
