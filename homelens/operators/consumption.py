@@ -4,8 +4,8 @@ Workbook rows are wide (one watt column per sensor). Aggregates that need no row
 order (totals, peaks, energy, approximate quantiles) are computed on the wide rows
 per home and unpivoted afterwards, so the shuffle carries one partial row per home
 instead of one row per reading and sensor. Order-dependent steps (positions,
-interpolation) run on the long table keyed by ``(home_id, sensor)`` with sub-buckets,
-so a busy home is spread over many tasks.
+interpolation, the ranks behind box statistics) run on the long table keyed by
+``(home_id, sensor)`` with sub-buckets, so a busy home is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from homelens.functions.sensors import ALL_SENSORS, KNOWN_SENSORS
 from homelens.functions.timeparse import hour_index, reading_timestamp
 from homelens.operators.ordering import fill_linear, next_in_order, rank_within, seq_bucket
+from homelens.session import materialize
 
 # Whiskers reach the most extreme values within this many IQRs of the quartiles.
 WHISKER_IQR = 1.5
@@ -180,40 +181,71 @@ def report_from_series(series: DataFrame, known: Sequence[str] = KNOWN_SENSORS)
     return sums.join(box, ["home_id", "sensor"], "left").withColumn("peak_power", F.max("peak").over(per_home))
 
 
-def box_stats(series: DataFrame) -> DataFrame:
+def box_stats(series: DataFrame, value_buckets: int = 64) -> DataFrame:
     """Box-plot statistics per home and sensor over the non-null values.
 
     Quantile ``p`` is the value at zero-based position ``n p - 0.5``, linearly
-    interpolated and clamped to ``[0, n - 1]``. Values are first folded into a
-    ``(value, count)`` histogram, so the ordered window runs over distinct values,
-    and every statistic is a window aggregate over the same partitioning.
+    interpolated and clamped to ``[0, n - 1]``; whiskers are the most extreme values
+    within 1.5 IQR of the quartiles.
+
+    Values are folded into a ``(value, count)`` histogram first. Ranks come from a
+    running count that is split into value ranges cut at approximate quantiles of
+    each series, so even a series with very many distinct values is ordered in many
+    tasks; the quantiles and whiskers are then plain grouped aggregates.
     """
     keys = ["home_id", "sensor"]
-    hist = series.filter(F.col("watts").isNotNull()).groupBy(*keys, "watts").agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy(*keys).orderBy("watts").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    h = hist.withColumn("_hi", F.sum("c").over(ordered)).withColumn("_lo", F.col("_hi") - F.col("c")).withColumn(
-        "n", F.sum("c").over(whole)
+    hist = materialize(
+        series.filter(F.col("watts").isNotNull()).groupBy(*keys, "watts").agg(F.count(F.lit(1)).alias("c"))
+    )
+    probs = F.array(*[F.lit(i / value_buckets) for i in range(1, value_buckets)])
+    cuts = hist.groupBy(*keys).agg(
+        F.percentile_approx("watts", probs, 1000).alias("_cuts"), F.sum("c").alias("n")
+    )
+    ranged = hist.join(cuts, keys).withColumn("_bucket", F.size(F.filter("_cuts", lambda x: x < F.col("watts"))))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("watts").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_local", F.sum("c").over(inner))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*keys, "_bucket")
+        .agg(F.sum("c").alias("_bn"))
+        .select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"))
     )
+    ranked = (
+        ranged.join(offsets, [*keys, "_bucket"])
+        .withColumn("_hi", F.col("_offset") + F.col("_local"))
+        .withColumn("_lo", F.col("_hi") - F.col("c"))
+    )
+
+    def position(p: float) -> Column:
+        return F.least(F.greatest(F.col("n") * F.lit(p) - F.lit(0.5), F.lit(0.0)), F.col("n") - F.lit(1))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("watts"))).over(whole)
+        return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("watts")))
 
+    picks = []
     for name, p in BOX_QUANTILES:
-        pos = F.least(F.greatest(F.col("n") * F.lit(p) - F.lit(0.5), F.lit(0.0)), F.col("n") - F.lit(1))
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        frac = pos - lo_rank
-        h = h.withColumn(name, value_at(lo_rank) + (value_at(hi_rank) - value_at(lo_rank)) * frac)
+        picks += [value_at(F.floor(position(p))).alias(f"{name}_a"), value_at(F.ceil(position(p))).alias(f"{name}_b")]
+    picked = ranked.groupBy(*keys, "n").agg(*picks)
+    quartiles = picked.select(
+        *keys,
+        "n",
+        *[
+            (F.col(f"{name}_a") + (F.col(f"{name}_b") - F.col(f"{name}_a")) * (position(p) - F.floor(position(p)))).alias(name)
+            for name, p in BOX_QUANTILES
+        ],
+    )
     iqr = F.col("q3") - F.col("q1")
-    low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
-    high_fence = F.col("q3") + F.lit(WHISKER_IQR) * iqr
-    inside = (F.col("watts") >= low_fence) & (F.col("watts") <= high_fence)
-    h = (
-        h.withColumn("lower_whisker", F.min(F.when(inside, F.col("watts"))).over(whole))
-        .withColumn("upper_whisker", F.max(F.when(inside, F.col("watts"))).over(whole))
-        .withColumn("n_outliers", F.sum(F.when(~inside, F.col("c")).otherwise(F.lit(0))).over(whole))
+    inside = (F.col("watts") >= F.col("q1") - F.lit(WHISKER_IQR) * iqr) & (F.col("watts") <= F.col("q3") + F.lit(WHISKER_IQR) * iqr)
+    whiskers = (
+        hist.join(quartiles.select(*keys, "q1", "q3"), keys)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(inside, F.col("watts"))).alias("lower_whisker"),
+            F.max(F.when(inside, F.col("watts"))).alias("upper_whisker"),
+            F.sum(F.when(~inside, F.col("c")).otherwise(F.lit(0))).alias("n_outliers"),
+        )
     )
-    return h.filter(F.col("_lo") == 0).select(
+    return quartiles.join(whiskers, keys).select(
         *keys,
         F.col("n").cast("long").alias("n"),
         "q1",

@@ -341,3 +341,31 @@ def test_hash_sample_has_the_permutation_size(spark):
         assert by_hash["sample_size"] == exact["sample_size"]
     with pytest.raises(ValueError):
         act.sampled_days(_daily(spark, [1, 2]), method="other")
+
+
+def _plain_box(values):
+    v = sorted(values)
+    n = len(v)
+
+    def q(p):
+        pos = min(max(n * p - 0.5, 0.0), n - 1)
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        return v[lo] + (v[hi] - v[lo]) * (pos - lo)
+
+    q1, med, q3 = q(0.25), q(0.5), q(0.75)
+    inside = [x for x in v if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
+    return n, q1, med, q3, min(inside), max(inside), n - len(inside)
+
+
+def test_box_statistics_split_into_value_ranges_match_a_plain_computation(spark):
+    import random
+
+    rng = random.Random(4)
+    values = [round(rng.gauss(100, 15), 1) for _ in range(400)] + [5.0] * 7 + [900.0, 950.0]
+    df = spark.createDataFrame([("H", "s", x) for x in values], "home_id string, sensor string, watts double")
+    for buckets in (2, 5, 64):
+        r = co.box_stats(df, value_buckets=buckets).collect()[0]
+        got = (r["n"], r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"], r["n_outliers"])
+        expected = _plain_box(values)
+        assert got[0] == expected[0] and got[-1] == expected[-1]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[1:-1], expected[1:-1]))
