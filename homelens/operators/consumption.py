@@ -74,6 +74,7 @@ def filter_time_range(readings: DataFrame, start: str | datetime | None = None,
 
 
 def clean_readings(wide: DataFrame, start=None, end=None, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
+    """Good rows, first per home and instant, optionally limited to ``[start, end]``."""
     good, _ = parse_readings(wide, sensors)
     return filter_time_range(dedup_readings(good), start, end)
 

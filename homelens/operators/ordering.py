@@ -25,6 +25,7 @@ DEFAULT_BUCKET_ROWS = 1 << 16
 
 
 def seq_bucket(col: str, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """Sub-bucket of a dense integer ordering: consecutive ranges of ``rows`` values."""
     return F.floor(F.col(col) / F.lit(rows))
 
 

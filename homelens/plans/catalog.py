@@ -24,6 +24,7 @@ def resolve_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct catalog entry with the home ids found in its path and model key."""
     return resolve_catalog(read_table(spark, tables_dir, "dataset_catalog"))
 
 

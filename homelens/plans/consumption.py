@@ -53,10 +53,12 @@ def readings_in_range(spark: SparkSession, tables_dir: str, start=None, end=None
 
 
 def sensor_peaks(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Largest reading per home and known sensor (null when the sensor has none)."""
     return co.sensor_peaks(readings(spark, tables_dir, start, end))
 
 
 def sensor_totals(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Sum of watt samples per home and sensor column, known or not (0 when empty)."""
     return co.sensor_totals(readings(spark, tables_dir, start, end))
 
 
@@ -100,14 +102,17 @@ def interpolated_series(spark: SparkSession, tables_dir: str, start=None, end=No
 
 
 def sensor_box_stats(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of each home's gap-filled sensor series."""
     return co.box_stats(interpolated_series(spark, tables_dir, start, end))
 
 
 def sensor_energy_joules(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Time-weighted energy per home and sensor: watts times seconds to the next reading."""
     return co.energy_joules(readings(spark, tables_dir, start, end))
 
 
 def approx_sensor_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of raw readings per home and sensor, in one sketch pass."""
     return co.approx_quantiles(readings(spark, tables_dir), accuracy=accuracy)
 
 

@@ -21,6 +21,7 @@ SPARSE_WIDTHS: tuple[int, ...] = (86400, 21600, 25200)
 
 
 def grid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable activity events, one row per ``(home_id, seq)``, without the noise filter."""
     return ev.grid_events(read_table(spark, tables_dir, "activity_events"))
 
 

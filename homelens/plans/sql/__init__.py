@@ -12,6 +12,7 @@ from importlib import resources
 
 
 def oracle_statements() -> dict[str, str]:
+    """Map each query name to the text of its reference SQL file."""
     folder = resources.files(__name__)
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
