@@ -369,3 +369,21 @@ def test_box_statistics_split_into_value_ranges_match_a_plain_computation(spark)
         expected = _plain_box(values)
         assert got[0] == expected[0] and got[-1] == expected[-1]
         assert all(abs(a - b) < 1e-9 for a, b in zip(got[1:-1], expected[1:-1]))
+
+
+def test_newest_first_ranks_split_a_busy_hour(spark):
+    from homelens.operators.events import events_newest_first
+
+    rows = [("H", i, D(2024, 1, 1, 10, i % 60, i % 7), 5, "On", None, None, D(2024, 1, 2)) for i in range(300)]
+    rows += [("H", 1000 + i, D(2024, 1, 1, 9, 30), 5, "On", None, None, D(2024, 1, 2)) for i in range(5)]
+    raw = spark.createDataFrame(
+        rows,
+        "home_id string, seq long, event_time timestamp_ntz, event_id int, marquee_text string, "
+        "marquee_text_2 string, marquee_text_3 string, received_at timestamp_ntz",
+    )
+    expected = sorted(
+        ((r[1], i + 1) for i, r in enumerate(sorted(rows, key=lambda r: (-r[2].timestamp(), r[1])))),
+    )
+    for hot_rows in (10, 1 << 20):
+        got = sorted((r["seq"], r["rank"]) for r in events_newest_first(raw, hot_rows=hot_rows, pieces=7).collect())
+        assert got == expected
