@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homelens.operators import activity as act
 from homelens.operators import events as ev
+from homelens.session import scratch_path
 from homelens.sources.tables import read_table
 from homelens.sources.writers import write_partitioned
 
@@ -58,27 +59,30 @@ def activity_report(
     fraction: float = 0.3,
     seed: int = 1,
     margin: float = 0.5,
+    write: bool = True,
 ) -> DataFrame:
     """Daily activity level (``alto``/``medio``/``bajo``) of every home and active day.
 
     Unused export columns and text columns empty in every row are dropped first (a
-    missing text column reads as null, which no noise rule matches). With
-    ``output_path`` the levels are also written as a table partitioned by home (only
-    the homes present are replaced) and the written table is returned.
+    missing text column reads as null, which no noise rule matches). The levels are
+    written as a table partitioned by home (only the homes present are replaced) at
+    ``output_path``, or in a fresh folder below the checkpoint root, and the written
+    table is returned; ``write=False`` returns the plan without writing.
     """
     raw = ev.drop_empty_columns(
         ev.drop_unused_columns(_raw(spark, tables_dir)), ("marquee_text", "marquee_text_2", "marquee_text_3")
     )
     report = act.activity_report(act.daily_activity(ev.clean_events(raw)), fraction, seed, margin)
-    if output_path is None:
+    if not write:
         return report
-    write_partitioned(report, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "day", "activity", "level")
+    path = output_path or scratch_path(spark, "daily-levels")
+    write_partitioned(report, path, ["home_id"])
+    return spark.read.parquet(path).select("home_id", "day", "activity", "level")
 
 
 def activity_level_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days and percentage per activity level, three rows per home."""
-    return act.activity_level_shares(activity_report(spark, tables_dir))
+    return act.activity_level_shares(activity_report(spark, tables_dir, write=False))
 
 
 def events_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.operators import consumption as co
+from homelens.session import scratch_path
 from homelens.sources.tables import read_table
 from homelens.sources.writers import write_partitioned, write_table
 
@@ -25,21 +26,27 @@ def readings(spark: SparkSession, tables_dir: str, start=None, end=None) -> Data
 
 
 def power_readings_ingest(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None, quarantine_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    quarantine_path: str | None = None,
+    write: bool = True,
 ) -> DataFrame:
     """Long typed readings ``(home_id, seq, ts, sensor, watts)``; repeated instants kept.
 
-    With ``output_path`` the readings are written partitioned by home and with
-    ``quarantine_path`` the rows whose time does not parse are written there.
+    The readings are written partitioned by home and the rows whose time does not
+    parse to a quarantine table (at the given paths, or in fresh folders below the
+    checkpoint root); the written readings are returned. ``write=False`` returns the
+    plan without writing.
     """
     good, quarantine = co.parse_readings(_wide(spark, tables_dir))
     long = co.unpivot_readings(good, ["home_id", "seq", "ts"])
-    if quarantine_path is not None:
-        write_table(quarantine, quarantine_path)
-    if output_path is None:
+    if not write:
         return long
-    write_partitioned(long, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "seq", "ts", "sensor", "watts")
+    write_table(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"))
+    path = output_path or scratch_path(spark, "readings")
+    write_partitioned(long, path, ["home_id"])
+    return spark.read.parquet(path).select("home_id", "seq", "ts", "sensor", "watts")
 
 
 def deduplicated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,17 +136,21 @@ def consumption_report(
     output_path: str | None = None,
     series_path: str | None = None,
     quarantine_path: str | None = None,
+    write: bool = True,
 ) -> DataFrame:
     """Per home and sensor: total, peak, box statistics and the home's peak power.
 
-    Optional paths write the gap-filled series, the summary (both partitioned by
-    home) and the quarantined rows.
+    Rows whose time does not parse are quarantined, the gap-filled series and the
+    per-sensor summary are written partitioned by home (at the given paths, or in
+    fresh folders below the checkpoint root), and the written summary is returned.
+    ``write=False`` returns the plan without writing.
     """
     good, quarantine = co.parse_readings(_wide(spark, tables_dir))
-    if quarantine_path is not None:
-        write_table(quarantine, quarantine_path)
+    if write:
+        write_table(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"))
     series = co.filled_long(co.filter_time_range(co.dedup_readings(good), start, end))
-    if series_path is not None:
+    if write:
+        series_path = series_path or scratch_path(spark, "filled-series")
         write_partitioned(series, series_path, ["home_id"])
         series = spark.read.parquet(series_path)
     report = co.report_from_series(series).select(
@@ -155,7 +166,8 @@ def consumption_report(
         "n_outliers",
         "peak_power",
     )
-    if output_path is None:
+    if not write:
         return report
-    write_partitioned(report, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select(*report.columns)
+    path = output_path or scratch_path(spark, "consumption-report")
+    write_partitioned(report, path, ["home_id"])
+    return spark.read.parquet(path).select(*report.columns)

@@ -12,6 +12,8 @@ from homelens.operators import anomaly as an
 from homelens.operators import events as ev
 from homelens.operators import features as fe
 from homelens.operators import intervals as iv
+from homelens.session import materialize, scratch_path
+from homelens.sources.count_files import write_count_files
 from homelens.sources.tables import read_table
 from homelens.sources.writers import write_partitioned
 
@@ -44,14 +46,23 @@ def interval_grid(spark: SparkSession, tables_dir: str, width_sec: int = 86400)
 
 
 def interval_summary(
-    spark: SparkSession, tables_dir: str, width_sec: int = 86400, output_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    width_sec: int = 86400,
+    output_path: str | None = None,
+    write: bool = True,
 ) -> DataFrame:
-    """Dense counts per home, bucket and sensor; optionally written partitioned by home."""
+    """Dense counts per home, bucket and sensor, written partitioned by home.
+
+    The long counts go to ``output_path`` or a fresh folder below the checkpoint root
+    and the written table is returned; ``write=False`` returns the plan only.
+    """
     counts = iv.interval_summary(grid_events(spark, tables_dir), width_sec)
-    if output_path is None:
+    if not write:
         return counts
-    write_partitioned(counts, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "interval_start", "sensor_id", "n")
+    path = output_path or scratch_path(spark, "interval-counts")
+    write_partitioned(counts, path, ["home_id"])
+    return spark.read.parquet(path).select("home_id", "interval_start", "sensor_id", "n")
 
 
 def interval_counts_sparse(
@@ -92,12 +103,17 @@ def anomaly_magnitudes(spark: SparkSession, tables_dir: str, width_sec: int = 86
     )
 
 
-def interval_count_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Daily dense counts as wide CSV lines per home; optionally one CSV file per home."""
+def interval_count_export(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, write: bool = True
+) -> DataFrame:
+    """Daily dense counts as wide CSV lines per home, written as one CSV file per home.
+
+    Files go to ``output_path`` or a fresh folder below the checkpoint root; the lines
+    are returned either way (``write=False`` skips the files).
+    """
     events = grid_events(spark, tables_dir)
     lines = iv.interval_lines(iv.bucket_rows(events, 86400), iv.sensor_recency(events))
-    if output_path is not None:
-        from homelens.sources.count_files import write_count_files
-
-        write_count_files(lines, output_path)
+    if write:
+        lines = materialize(lines)
+        write_count_files(lines, output_path or scratch_path(spark, "count-files"))
     return lines

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homelens.operators import intervals as iv
 from homelens.operators import rawlog as rl
+from homelens.session import scratch_path
 from homelens.sources.tables import read_table
-from homelens.sources.writers import write_partitioned
+from homelens.sources.writers import write_partitioned, write_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,14 +21,27 @@ def raw_log_day_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.day_segments(rl.classify_rows(raw)).select("home_id", "seq", "clock_sec", "sensor_id", "day_index")
 
 
-def raw_log_dating(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Full timestamps for raw-log rows; optionally overwrite the dated log per home."""
+def raw_log_dating(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    quarantine_path: str | None = None,
+    write: bool = True,
+) -> DataFrame:
+    """Full timestamps for raw-log rows, written as a dated log partitioned by home.
+
+    Each home's partition of the dated log is overwritten and the dropped rows are
+    written with their reason (at the given paths, or in fresh folders below the
+    checkpoint root); the written log is returned. ``write=False`` returns the plan.
+    """
     raw, catalog = _inputs(spark, tables_dir)
-    dated, _ = rl.date_log(raw, catalog)
-    if output_path is None:
+    dated, rejected = rl.date_log(raw, catalog)
+    if not write:
         return dated
-    write_partitioned(dated, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "seq", "ts", "sensor_id", "event_time")
+    write_table(rejected, quarantine_path or scratch_path(spark, "raw-log-quarantine"))
+    path = output_path or scratch_path(spark, "dated-log")
+    write_partitioned(dated, path, ["home_id"])
+    return spark.read.parquet(path).select("home_id", "seq", "ts", "sensor_id", "event_time")
 
 
 def raw_log_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +57,17 @@ def raw_log_interval_summary(
     width_sec: int = 86400,
     dated_path: str | None = None,
     output_path: str | None = None,
+    write: bool = True,
 ) -> DataFrame:
-    """Dense per-sensor bucket counts of the dated log (the training bucketing stage)."""
-    dated = raw_log_dating(spark, tables_dir, dated_path)
+    """Dense per-sensor bucket counts of the dated log (the training bucketing stage).
+
+    The dated log and the counts are written (at the given paths, or in fresh
+    folders below the checkpoint root) and the written counts are returned.
+    """
+    dated = raw_log_dating(spark, tables_dir, dated_path, write=write)
     counts = iv.interval_summary(dated, width_sec)
-    if output_path is None:
+    if not write:
         return counts
-    write_partitioned(counts, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "interval_start", "sensor_id", "n")
+    path = output_path or scratch_path(spark, "raw-log-interval-counts")
+    write_partitioned(counts, path, ["home_id"])
+    return spark.read.parquet(path).select("home_id", "interval_start", "sensor_id", "n")
