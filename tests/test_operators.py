@@ -387,3 +387,45 @@ def test_newest_first_ranks_split_a_busy_hour(spark):
     for hot_rows in (10, 1 << 20):
         got = sorted((r["seq"], r["rank"]) for r in events_newest_first(raw, hot_rows=hot_rows, pieces=7).collect())
         assert got == expected
+
+
+def test_empty_columns_include_absent_ones_and_keep_blank_strings(spark):
+    from homelens.operators.events import empty_columns_per_home
+
+    raw = spark.createDataFrame(
+        [("A", 1, None, ""), ("A", 2, None, None), ("B", 1, "On", None)],
+        "home_id string, seq long, marquee_text string, marquee_text_2 string",
+    )
+    got = {(r["home_id"], r["column_name"]) for r in empty_columns_per_home(raw, ("marquee_text", "marquee_text_2", "icon_src")).collect()}
+    assert got == {("A", "marquee_text"), ("B", "marquee_text_2"), ("A", "icon_src"), ("B", "icon_src")}
+
+
+def test_dataset_selection_by_label_joins_on_the_home_id_only(spark):
+    from homelens.plans.catalog import select_datasets
+
+    catalog = spark.createDataFrame(
+        [("actividad", "Actividad 1", "act/YH-00000001.xlsx", "modelo_base", None),
+         ("actividad", "Actividad 1", "act/YH-00000001.xlsx", "modelo_base", None),
+         ("actividad", "Actividad 2", "act/yh-00000002.xlsx", "YH-00000002", None),
+         ("consumo", "Consumo 1", "con/YH-00000001.xlsx", None, None)],
+        "kind string, label string, path string, model_key string, as_of date",
+    )
+    events = spark.createDataFrame([("YH-00000001", 1), ("YH-00000001", 1), ("YH-00000001", 2), ("YH-00000002", 1)], "home_id string, seq long")
+    rows = sorted(tuple(r) for r in select_datasets(catalog, events).collect())
+    assert rows == [("Actividad 1", "YH-00000001", 1, None), ("Actividad 1", "YH-00000001", 2, None)]
+    assert select_datasets(catalog, events, labels=["Actividad 2"]).count() == 0
+
+
+def test_raw_log_rows_without_anchor_or_whole_id_are_reported(spark):
+    raw = spark.createDataFrame(
+        [("YH-00000001", 1, "08:00:00", "5"), ("YH-00000001", 2, "07:00:00", "5.5"),
+         ("YH-00000009", 1, "08:00:00", "7.0"), ("YH-00000009", 2, "2024-01-01 06:00:00", "7")],
+        "home_id string, seq long, event_time string, event_id string",
+    )
+    catalog = spark.createDataFrame([("log", "Registro", "logs/YH-00000001-raw.xlsx", None, dt.date(2024, 1, 10))],
+                                    "kind string, label string, path string, model_key string, as_of date")
+    dated, rejected = rl.date_log(raw, catalog)
+    assert sorted((r["home_id"], r["seq"], r["ts"]) for r in dated.collect()) == [
+        ("YH-00000001", 1, D(2024, 1, 10, 8)), ("YH-00000009", 2, D(2024, 1, 1, 6))]
+    assert sorted((r["home_id"], r["seq"], r["reason"]) for r in rejected.collect()) == [
+        ("YH-00000001", 2, "bad_id"), ("YH-00000009", 1, "no_anchor")]
