@@ -40,16 +40,23 @@ def daily_sensor_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.daily_sensor_matrix(ev.clean_events(_raw(spark, tables_dir)))
 
 
-def sampled_days(spark: SparkSession, tables_dir: str, fraction: float = 0.3, seed: int = 1) -> DataFrame:
+def sampled_days(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.3, seed: int = 1, method: str = "permutation"
+) -> DataFrame:
     """The seeded sample of active days that sets each home's band."""
-    return act.sampled_days(daily_activity(spark, tables_dir), fraction, seed)
+    return act.sampled_days(daily_activity(spark, tables_dir), fraction, seed, method)
 
 
 def activity_bands(
-    spark: SparkSession, tables_dir: str, fraction: float = 0.3, seed: int = 1, margin: float = 0.5
+    spark: SparkSession,
+    tables_dir: str,
+    fraction: float = 0.3,
+    seed: int = 1,
+    margin: float = 0.5,
+    method: str = "permutation",
 ) -> DataFrame:
     """Each home's band: sample mean plus and minus ``margin`` sample deviations."""
-    return act.activity_bands(daily_activity(spark, tables_dir), fraction, seed, margin)
+    return act.activity_bands(daily_activity(spark, tables_dir), fraction, seed, margin, method)
 
 
 def activity_report(
@@ -60,6 +67,7 @@ def activity_report(
     seed: int = 1,
     margin: float = 0.5,
     write: bool = True,
+    method: str = "permutation",
 ) -> DataFrame:
     """Daily activity level (``alto``/``medio``/``bajo``) of every home and active day.
 
@@ -72,7 +80,7 @@ def activity_report(
     raw = ev.drop_empty_columns(
         ev.drop_unused_columns(_raw(spark, tables_dir)), ("marquee_text", "marquee_text_2", "marquee_text_3")
     )
-    report = act.activity_report(act.daily_activity(ev.clean_events(raw)), fraction, seed, margin)
+    report = act.activity_report(act.daily_activity(ev.clean_events(raw)), fraction, seed, margin, method)
     if not write:
         return report
     path = output_path or scratch_path(spark, "daily-levels")
