@@ -27,8 +27,10 @@ ACTIVITY_EVENT_SCHEMA = (
     "extra_column string, received_at timestamp_ntz"
 )
 
-# Copies of a row share its arrival time, so a short horizon bounds the dedup state.
-DEFAULT_DEDUP_HORIZON = "1 day"
+# Copies of a row share its arrival time, so a bounded horizon keeps the dedup state
+# small. Files must reach the stream in arrival order within this horizon: rows more
+# than that out of order count as late for the de-duplication and are not counted.
+DEFAULT_DEDUP_HORIZON = "7 days"
 
 
 def activity_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

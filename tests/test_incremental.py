@@ -34,3 +34,36 @@ def test_batches_merge_to_the_whole_report(spark):
     assert sorted(tuple(r) for r in read_levels(spark, paths[2]).filter("home_id = 'B'").collect()) == b_levels
     landed = spark.read.parquet(paths[0])
     assert landed.count() == landed.select("home_id", "seq").distinct().count() == 18
+
+
+def test_stream_counts_take_late_rows_and_survive_a_restart(spark):
+    from homelens.streaming import daily_counts as dc
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, table, checkpoint = (os.path.join(root, p) for p in ("landing", "table", "checkpoint"))
+    first = [_row("A", 1, 1, received=dt.datetime(2024, 1, 1, 12)), _row("A", 2, 1, received=dt.datetime(2024, 1, 1, 12)),
+             _row("A", 3, 2, text="5 W", received=dt.datetime(2024, 1, 2, 12))]
+    # The second file brings a row for day 1 two days late and a copy of seq 2.
+    second = [_row("A", 4, 1, received=dt.datetime(2024, 1, 3, 12)), _row("A", 5, 3, received=dt.datetime(2024, 1, 3, 12)),
+              _row("A", 2, 1, received=dt.datetime(2024, 1, 1, 12))]
+
+    def run():
+        stream = dc.activity_stream(spark, landing, max_files_per_trigger=1)
+        dc.run_to_table(dc.daily_activity_counts(stream), table, checkpoint, ["home_id", "day"]).awaitTermination()
+
+    def counts():
+        return {(r["day"].day): r["activity"] for r in spark.read.parquet(table).collect()}
+
+    def land(rows, name):
+        # One file per arrival time, written in arrival order, as a landing zone receives them.
+        for i, received in enumerate(sorted({r[-1] for r in rows})):
+            part = [r for r in rows if r[-1] == received]
+            spark.createDataFrame(part, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"{name}-{i}"))
+
+    land(first, "a")
+    run()
+    assert counts() == {1: 2}
+    land(second, "b")
+    run()
+    run()
+    assert counts() == {1: 3, 3: 1}
