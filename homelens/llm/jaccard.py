@@ -1,17 +1,17 @@
-"""Exact similarity join of documents on word shingles, by several global token orders.
-
-Two sets of similarity t or more overlap in at least t of either set. So under any one
-order of all shingles, the first n - ceil(t n) + 1 shingles of a set of n (its prefix)
-hold one that the other set's prefix holds too. The join uses several orders at once.
-Under each order, documents that share a prefix shingle are joined to the smallest such
-document; the connected groups of that graph are the order's filter. Partners must fall
-into the same group under every order, so the filters are intersected before any
-verification, and no pair is written out on the way. All orders put the corpus's most
-frequent shingles last, so menus and legal lines do not tie documents together.
-
-Inside an intersected group, distinct sets are dealt into tiles and every pair of tiles
-is verified exactly as one unit of work. A unit returns each document with the smallest
-one it reaches, never its pairs. Equal sets are one entry throughout.
+"""Similarity join of documents on word shingles, filtered by several global token orders.
+
+Under a random order of all shingles, two sets start with the same shingle with a
+probability equal to their similarity t. A filter asks for the same first shingle under
+``ORDERS_PER_FILTER`` different orders at once: documents that share boilerplate or a
+passage agree in one order now and then, but hardly in all. A pair at the threshold passes
+one filter with probability t^4 and misses all ``FILTERS`` of them with probability
+(1 - t^4)^32, 5 in 100 million at t = 0.8; more similar pairs far more rarely still.
+
+Documents that pass a filter together are tied to the smallest of them, without writing out
+pairs, and tied documents form candidate groups. Within a group all pairs are verified
+exactly, also those that no filter had named: distinct sets are dealt into tiles, and every
+pair of tiles is one unit of work. A unit returns each document with the smallest one it
+reaches. Equal sets are one entry throughout.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelens.llm.components import connected_components
-from homelens.llm.frequent import frequent_runs, is_member
 from homelens.llm.words import gram_hashes, gram_starts, hash_strings, mix, split_words, text_slices
 from homelens.session import materialize
 
-ORDERS = 2
+FILTERS = 32
+ORDERS_PER_FILTER = 4
 TILE = 256
-_POSTINGS = "bucket int, documents binary, shingles binary, a binary, b binary"
+_ORDERS = np.random.default_rng(99).integers(1 << 61, 1 << 62, FILTERS * ORDERS_PER_FILTER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +59,16 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(row, np.arange(len(lengths) + 1))
 
 
-def required_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return -(-sizes * percent // 100)
-
-
-def prefix(values: np.ndarray, rows: np.ndarray, order: int, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and shingle of every prefix entry under one order."""
-    sizes = np.diff(rows)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    rank = (mix(values ^ np.uint64(order + 1)) >> np.uint64(1)) | (is_member(frequent, values).astype(np.uint64) << np.uint64(63))
-    by_rank = np.lexsort((rank, row))
-    place = np.arange(len(values)) - np.repeat(rows[:-1], sizes)
-    taken = by_rank[place < np.repeat(sizes - required_overlap(sizes, percent) + 1, sizes)]
-    return row[taken], values[taken]
+def filter_keys(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) for every set that is not empty and every filter: its first shingles under the filter's orders."""
+    full = np.flatnonzero(np.diff(rows))
+    keys = np.zeros((FILTERS, len(full)), np.uint64)
+    if len(full):
+        with np.errstate(over="ignore"):
+            for k, order in enumerate(_ORDERS):
+                first = np.minimum.reduceat(values * order, rows[:-1][full])
+                keys[k // ORDERS_PER_FILTER] = mix(keys[k // ORDERS_PER_FILTER] ^ first) + np.uint64(k)
+    return np.tile(full, FILTERS), keys.ravel()
 
 
 def hubs(documents: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,63 +82,43 @@ def hubs(documents: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.nd
     return order[new], pairs[:, 0], pairs[:, 1]
 
 
-def candidate_groups(
-    documents: DataFrame, words: int, percent: int, orders: int, buckets: int, id_column: str, text_column: str
-) -> DataFrame:
-    """(row_id, group) of documents that share prefixes with another one under every order."""
-    table = frequent_runs(documents, words, fold_case=True, text_column=text_column)
-    frequent = documents.sparkSession.sparkContext.broadcast(table)
-    names = ["bucket", "documents", "shingles", "a", "b"]
+def candidate_groups(documents: DataFrame, words: int, buckets: int) -> DataFrame:
+    """(row_id, group) of documents that pass a filter together with another one."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_column):
-            part = part.filter(pc.is_valid(part.column(id_column)))
-            ids = part.column(id_column).to_numpy()
-            values, rows = shingle_sets(part.column(text_column), words)
-            columns: list[list] = [[] for _ in names]
-            for order in range(orders):
-                row, shingles = prefix(values, rows, order, frequent.value, percent)
-                first, a, b = hubs(ids[row], shingles)
-                owner, shingles = ids[row][first], mix(shingles[first])
-                bucket = (shingles % np.uint64(buckets)).astype(np.int64)
-                sort = np.argsort(bucket, kind="stable")
-                owner, shingles = owner[sort], (shingles[sort] >> np.uint64(32)).astype(np.uint32)
-                cuts = np.searchsorted(bucket[sort], np.arange(buckets + 1))
-                for k in np.flatnonzero(np.diff(cuts)):
-                    here = slice(cuts[k], cuts[k + 1])
-                    row_values = (order * buckets + int(k), owner[here].tobytes(), shingles[here].tobytes(), b"", b"")
-                    for column, value in zip(columns, row_values, strict=True):
-                        column.append(value)
-                if len(a):  # pairs met within this slice travel along with any bucket of the order
-                    row_values = (order * buckets + int(a[0] % buckets), b"", b"", a.tobytes(), b.tobytes())
-                    for column, value in zip(columns, row_values, strict=True):
-                        column.append(value)
+        for part in text_slices(batches):
+            part = part.filter(pc.is_valid(part.column("row_id")))
+            ids = part.column("row_id").to_numpy()
+            row, keys = filter_keys(*shingle_sets(part.column("text"), words))
+            # Documents that meet within this slice are tied here; only the first one is sent.
+            first, a, b = hubs(ids[row], keys)
+            owner, keys = ids[row][first], keys[first]
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            owner, keys = owner[order], keys[order]
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            sent = [
+                (int(k), owner[cuts[k] : cuts[k + 1]].tobytes(), keys[cuts[k] : cuts[k + 1]].tobytes(), b"", b"")
+                for k in np.flatnonzero(np.diff(cuts))
+            ]
+            if len(a):
+                sent.append((int(a[0] % buckets), b"", b"", a.tobytes(), b.tobytes()))
+            columns = list(zip(*sent, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=names
+                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                names=["bucket", "documents", "keys", "a", "b"],
             )
 
     def meet(group: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        _, a, b = hubs(read("documents", np.int64), read("shingles", np.uint32))
-        a, b = np.concatenate([a, read("a", np.int64)]), np.concatenate([b, read("b", np.int64)])
-        order = group["bucket"][0].as_py() // buckets
-        # One node per document and order keeps the orders apart in one components run.
-        return pa.table({"a": a * orders + order, "b": b * orders + order})
-
-    edges = documents.select(id_column, text_column).mapInArrow(deal, _POSTINGS).groupBy("bucket").applyInArrow(meet, "a long, b long")
-    nodes = connected_components(edges)
-    groups = (
-        nodes.select(
-            F.expr(f"(node - pmod(node, {orders})) div {orders}").alias("row_id"),
-            F.struct(F.pmod("node", F.lit(orders)).alias("order"), "component").alias("filter"),
-        )
-        .groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("filter")).alias("filters"))  # one entry per order
-        .filter(F.size("filters") == orders)
-        .select("row_id", F.xxhash64("filters").alias("group"))
-    )
-    shared = groups.groupBy("group").count().filter("count > 1").select("group")
-    return materialize(groups.join(shared, "group", "left_semi"))
+        def read(name: str, kind: type = np.int64) -> np.ndarray:
+            return np.frombuffer(b"".join(group[name].to_pylist()), kind)
+
+        _, a, b = hubs(read("documents"), read("keys", np.uint64))
+        return pa.table({"a": np.concatenate([a, read("a")]), "b": np.concatenate([b, read("b")])})
+
+    packed = documents.mapInArrow(deal, "bucket int, documents binary, keys binary, a binary, b binary")
+    tied = connected_components(packed.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    return tied.select(F.col("node").alias("row_id"), F.col("component").alias("group"))
 
 
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -181,7 +158,6 @@ def similar_documents(
     percent: int = 80,
     id_column: str = "doc_id",
     text_column: str = "text",
-    orders: int = ORDERS,
     tile: int = TILE,
     buckets: int | None = None,
 ) -> DataFrame:
@@ -190,13 +166,13 @@ def similar_documents(
     Returns one row per input row: the id, ``n_shingles`` (size of its set of distinct
     ``words``-word shingles, A-Z lowered) and ``component_id``, the smallest id reachable
     by links. A text with fewer words is one shingle; null texts and texts without words
-    have none and link with nothing, nor do rows with a null id. Ids are whole numbers
-    below 2^62 in size and should not repeat. An empty table gives no rows.
+    have none and link with nothing, nor do rows with a null id. Ids are whole numbers and
+    should not repeat. An empty table gives no rows.
     """
     spark = documents.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
-    groups = candidate_groups(documents, words, percent, orders, buckets, "row_id", "text")
+    groups = candidate_groups(documents, words, buckets)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
