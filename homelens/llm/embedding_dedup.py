@@ -117,7 +117,7 @@ def embedding_duplicates(
             "label", "width", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
             "tile", "class_id", "size", "vector",
         )
-    )
+    )
 
     def compare(group: pa.Table) -> pa.Table:
         ids, sizes = group["class_id"].to_numpy(), group["size"].to_numpy()

@@ -31,7 +31,7 @@ CLASSES = GROUPS * GROUPS
 SHAPES = {
     "left": (CLASSES + 1, WIDTH), "right": (CLASSES + 1, WIDTH), "mixing": (2 * WIDTH, HIDDEN), "shift": (HIDDEN,),
     "group": (HIDDEN, GROUPS), "group_bias": (GROUPS,), "member": (HIDDEN, GROUPS), "member_bias": (GROUPS, GROUPS),
-}
+}
 
 Network = dict[str, np.ndarray]
 
@@ -119,7 +119,7 @@ def train_step(network: Network, seen: Network, padded: np.ndarray, places: np.n
     slopes |= {
         "mixing": inputs.T @ pulled, "shift": pulled.sum(axis=0),
         "group": hidden.T @ groups, "group_bias": groups.sum(axis=0), "member": hidden.T @ members,
-    }
+    }
     for name, slope in slopes.items():
         seen[name] += slope**2
         network[name] -= rate * slope / np.sqrt(seen[name] + 1e-8)
