@@ -30,7 +30,7 @@ TRAINING_ROWS = 6000
 STATISTICS = (
     "log_words", "log_bytes", "word_length", "distinct_words", "repeated_neighbours", "upper", "digits",
     "marks", "other_bytes", "lines_per_word", "top_word", "declared_length",
-)
+)
 
 _UPPER, _DIGIT, _MARK = (np.zeros(256, bool) for _ in range(3))
 _UPPER[65:91] = True
@@ -102,7 +102,7 @@ def features(texts: pa.Array, declared: pa.Array | None = None) -> Features:
             np.log1p(np.abs(stated - length)),
         ],
         axis=1,
-    )
+    )
     return Features(offsets, bucket, values / np.maximum(norm, 1)[of_row], dense)
 
 
@@ -183,23 +183,25 @@ def _rows(documents: DataFrame, text_column: str, length_column: str | None) ->
     return [F.col(text_column).alias("text"), declared.alias("declared")]
 
 
+def training_sample(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Documents with their labels, for the at most ``max_rows`` labels with the smallest id hashes.
+
+    The labels are chosen before any text is read, so the sample is small enough to send to
+    every task that scans the documents.
+    """
+    chosen = labels.orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
+    return documents.join(F.broadcast(chosen), id_column)
+
+
 def train(
-    labelled: DataFrame,
-    text_column: str = "text",
-    label_column: str = "quality",
-    length_column: str | None = None,
-    max_rows: int = TRAINING_ROWS,
+    labelled: DataFrame, text_column: str = "text", label_column: str = "quality", length_column: str | None = None
 ) -> Model:
-    """Fit on at most ``max_rows`` labelled rows (those with the smallest text hashes).
+    """Fit in one task on labelled rows, of which there should be a bounded number.
 
     Rows with a null label are left out. Without rows the model scores all texts 0.5.
     """
-    sample = (
-        labelled.filter(F.col(label_column).isNotNull())
-        .select(*_rows(labelled, text_column, length_column), F.col(label_column).cast("double").alias("label"))
-        .withColumn("order", F.xxhash64("text", F.lit(1)))
-        .orderBy("order")
-        .limit(max_rows)
+    sample = labelled.filter(F.col(label_column).isNotNull()).select(
+        *_rows(labelled, text_column, length_column), F.col(label_column).cast("double").alias("label")
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
         "slot", F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )
 
 
 def cleaned_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_for_training(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with quality labels, without those held out for testing."""
-    return documents.join(labels.select("doc_id", "quality"), "doc_id").filter(~held_out(F.col("doc_id")))
+    """A bounded sample of documents with quality labels, none of them held out for testing."""
+    return quality.training_sample(documents, labels.select("doc_id", "quality").filter(~held_out(F.col("doc_id"))))
 
 
 def held_out(doc_id: Column) -> Column:
