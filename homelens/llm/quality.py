@@ -216,7 +216,7 @@ def train(
         joined = Features(rows, *(np.concatenate([p[k] for p in parts]) for k in (1, 2, 3)))
         yield pa.RecordBatch.from_pydict({"part": [fit(joined, np.concatenate(labels)).pack()]})
 
-    found = sample.coalesce(1).mapInArrow(run, "part array<binary>").collect()
+    found = sample.repartition(1).mapInArrow(run, "part array<binary>").collect()
     if found:
         return Model.unpack(found[0]["part"])
     size = BUCKETS + len(STATISTICS)
