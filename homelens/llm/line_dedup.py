@@ -70,9 +70,10 @@ def half_keys(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     count = stop - start
     every = np.arange(len(count))
     lines, keys = [every], [mix(spans.raw(start, stop) + count.astype(np.uint64) * np.uint64(4))]
-    for half in (count // 2, (count + 1) // 2):
+    long = count >= min_words - 1
+    for half, wanted in ((count // 2, long), ((count + 1) // 2, long & (count % 2 == 1))):
         # Half of the longer line without its edited word, rounded up, seen from either line.
-        use = np.flatnonzero((count >= min_words - 1) & (half > 0))
+        use = np.flatnonzero(wanted & (half > 0))
         size = half[use].astype(np.uint64) * np.uint64(4)
         lines += [use, use]
         keys.append(mix(spans.raw(start[use], start[use] + half[use]) + size + np.uint64(1)))
@@ -184,6 +185,19 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
     )
     distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("row_id", "line", "words")).alias("first")))
 
+    # Copies of a line are one by now: only lines that share a half with a different one go on.
+    def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "words"):
+            line, key = half_keys(split_words(part.column("words")), min_words)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("digest").take(pa.array(line)), pa.array(key.view(np.int64))], names=["digest", "half"]
+            )
+
+    half = distinct.select("digest", "first.words").mapInArrow(halves, "digest string, half long")
+    code = F.xxhash64("digest")
+    shared = half.groupBy("half").agg(F.min(code).alias("low"), F.max(code).alias("high")).filter("low < high")
+    edited = distinct.join(half.join(shared, "half", "left_semi").select("digest").distinct(), "digest", "left_semi")
+
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "words"):
             line, key, side = neighbourhood(split_words(part.column("words")), min_words)
@@ -192,7 +206,7 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
                 names=["digest", "key", "side"],
             )
 
-    keys = distinct.select("digest", "first.words").mapInArrow(emit, "digest string, key long, side int")
+    keys = edited.select("digest", "first.words").mapInArrow(emit, "digest string, key long, side int")
     keys = materialize(keys.join(distinct.select("digest", F.struct("first.row_id", "first.line", "digest").alias("at")), "digest"))
     # A line meets those of its own side when a word is replaced, else those of the other side.
     earliest = keys.groupBy("key", F.when(F.col("side") == 0, 0).otherwise(3 - F.col("side")).alias("side")).agg(
