@@ -196,29 +196,34 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
     half = distinct.select("digest", "first.words").mapInArrow(halves, "digest string, half long")
     code = F.xxhash64("digest")
     shared = half.groupBy("half").agg(F.min(code).alias("low"), F.max(code).alias("high")).filter("low < high")
-    edited = distinct.join(half.join(shared, "half", "left_semi").select("digest").distinct(), "digest", "left_semi")
+    edited = materialize(
+        distinct.join(half.join(shared, "half", "left_semi").select("digest").distinct(), "digest", "left_semi").select("first.*")
+    )
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "words"):
             line, key, side = neighbourhood(split_words(part.column("words")), min_words)
+            place = [part.column(name).take(pa.array(line)) for name in ("row_id", "line")]
             yield pa.RecordBatch.from_arrays(
-                [part.column("digest").take(pa.array(line)), pa.array(key.view(np.int64)), pa.array(side, pa.int32())],
-                names=["digest", "key", "side"],
+                [*place, pa.array(key.view(np.int64)), pa.array(side, pa.int32())], names=["row_id", "line", "key", "side"]
             )
 
-    keys = edited.select("digest", "first.words").mapInArrow(emit, "digest string, key long, side int")
-    keys = materialize(keys.join(distinct.select("digest", F.struct("first.row_id", "first.line", "digest").alias("at")), "digest"))
+    # A distinct line is known by its first place, which is far shorter than its digest.
+    keys = edited.mapInArrow(emit, "row_id long, line long, key long, side int").select(
+        F.struct("row_id", "line").alias("at"), "key", "side"
+    )
     # A line meets those of its own side when a word is replaced, else those of the other side.
     earliest = keys.groupBy("key", F.when(F.col("side") == 0, 0).otherwise(3 - F.col("side")).alias("side")).agg(
         F.min("at").alias("other")
     )
+    known = distinct.select(F.struct("first.row_id", "first.line").alias("at"), "digest", "first")
     pairs = (
         keys.join(earliest, ["key", "side"])
         .filter("other < at")
-        .select("digest", F.col("other.digest").alias("other"))
+        .select("at", "other")
         .distinct()
-        .join(distinct.select("digest", F.col("first.words").alias("words")), "digest")
-        .join(distinct.select(F.col("digest").alias("other"), F.col("first").alias("earlier")), "other")
+        .join(known.select("at", "digest", F.col("first.words").alias("words")), "at")
+        .join(known.select(F.col("at").alias("other"), F.col("first").alias("earlier")), "other")
     )
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
