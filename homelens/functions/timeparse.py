@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # `yyyy-MM-dd HH:mm:ss`, optionally with `T` between date and time.
-_READING_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+_READING_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # `yyyy-MM-dd HH:mm:ss` only.
-_FULL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_FULL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A wall clock with one or two digits per field.
-_CLOCK = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_CLOCK = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _matching_timestamp(col: Column, pattern: str) -> Column:
@@ -65,4 +67,5 @@ def whole_number(col: Column | str) -> Column:
     """An id written as `53` or `53.0` read as INT; null when it is not a whole number."""
     c = F.col(col) if isinstance(col, str) else col
     d = c.try_cast("double")
-    return F.when((d == F.floor(d)) & (F.abs(d) < 2147483648), d.cast("int"))
+    # The pattern rejects spellings that a cast accepts, such as `5d`.
+    return F.when(c.cast("string").rlike(_NUMBER) & (d == F.floor(d)) & (F.abs(d) < 2147483648), d.cast("int"))

@@ -62,15 +62,21 @@ def with_positions(readings: DataFrame, col: str = "pos") -> DataFrame:
     return rank_within(readings, ["home_id"], [F.col("seq").asc()], seq_bucket("seq"), rank_col=col)
 
 
+def in_time_range(start: str | datetime | None = None, end: str | datetime | None = None) -> Column:
+    """``start <= ts <= end``; a missing bound limits nothing, an inverted range keeps everything."""
+    inside = F.lit(True)
+    if start is not None and end is not None and datetime.fromisoformat(str(start)) > datetime.fromisoformat(str(end)):
+        return inside
+    if start is not None:
+        inside &= F.col("ts") >= F.lit(str(start)).cast("timestamp_ntz")
+    if end is not None:
+        inside &= F.col("ts") <= F.lit(str(end)).cast("timestamp_ntz")
+    return inside
+
+
 def filter_time_range(readings: DataFrame, start: str | datetime | None = None, end: str | datetime | None = None) -> DataFrame:
-    """Keep ``start <= ts <= end``; an inverted or missing range keeps everything."""
-    if start is None or end is None:
-        return readings
-    lo = F.lit(str(start)).cast("timestamp_ntz")
-    hi = F.lit(str(end)).cast("timestamp_ntz")
-    if datetime.fromisoformat(str(start)) > datetime.fromisoformat(str(end)):
-        return readings
-    return readings.filter(F.col("ts").between(lo, hi))
+    """Readings within the range (see ``in_time_range``)."""
+    return readings.filter(in_time_range(start, end))
 
 
 def clean_readings(wide: DataFrame, start=None, end=None, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:

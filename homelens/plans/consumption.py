@@ -85,14 +85,10 @@ def consumption_kpis(spark: SparkSession, tables_dir: str, start=None, end=None)
     """
     deduped = readings(spark, tables_dir)
     known = co.sensor_columns(deduped, co.KNOWN_SENSORS)
-    kept = co.filter_time_range(deduped, start, end)
-    in_range = F.lit(True) if kept is deduped else F.col("ts").between(
-        F.lit(str(start)).cast("timestamp_ntz"), F.lit(str(end)).cast("timestamp_ntz")
-    )
-    if start is not None and end is not None:
-        span = F.datediff(F.to_date(F.lit(str(end)).cast("timestamp_ntz")), F.to_date(F.lit(str(start)).cast("timestamp_ntz")))
-    else:
-        span = F.datediff(F.to_date(F.max("ts")), F.to_date(F.min("ts")))
+    in_range = co.in_time_range(start, end)
+    first = F.min("ts") if start is None else F.lit(str(start)).cast("timestamp_ntz")
+    last = F.max("ts") if end is None else F.lit(str(end)).cast("timestamp_ntz")
+    span = F.datediff(F.to_date(last), F.to_date(first))
     return deduped.groupBy("home_id").agg(
         F.greatest(*[F.max(F.when(in_range, F.col(c))) for c in known]).alias("peak_power"),
         span.cast("int").alias("selected_span_days"),
