@@ -13,7 +13,7 @@ from homelens.operators import activity as act
 from homelens.operators import events as ev
 from homelens.session import scratch_path
 from homelens.sources.tables import read_table
-from homelens.sources.writers import write_partitioned
+from homelens.sources.writers import write_and_read
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +83,7 @@ def activity_report(
     report = act.activity_report(act.daily_activity(ev.clean_events(raw)), fraction, seed, margin, method)
     if not write:
         return report
-    path = output_path or scratch_path(spark, "daily-levels")
-    write_partitioned(report, path, ["home_id"])
-    return spark.read.parquet(path).select("home_id", "day", "activity", "level")
+    return write_and_read(report, output_path or scratch_path(spark, "daily-levels"), ["home_id"])
 
 
 def activity_level_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homelens.operators import consumption as co
 from homelens.session import scratch_path
 from homelens.sources.tables import read_table
-from homelens.sources.writers import write_partitioned, write_table
+from homelens.sources.writers import append_new, write_and_read
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,10 +43,8 @@ def power_readings_ingest(
     long = co.unpivot_readings(good, ["home_id", "seq", "ts"])
     if not write:
         return long
-    write_table(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"))
-    path = output_path or scratch_path(spark, "readings")
-    write_partitioned(long, path, ["home_id"])
-    return spark.read.parquet(path).select("home_id", "seq", "ts", "sensor", "watts")
+    append_new(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"), ["home_id", "seq"])
+    return write_and_read(long, output_path or scratch_path(spark, "readings"), ["home_id"])
 
 
 def deduplicated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +98,7 @@ def interpolated_series(spark: SparkSession, tables_dir: str, start=None, end=No
     series = co.interpolated_series(readings(spark, tables_dir, start, end))
     if output_path is None:
         return series
-    write_partitioned(series, output_path, ["home_id"])
-    return spark.read.parquet(output_path).select("home_id", "sensor", "pos", "ts", "watts")
+    return write_and_read(series, output_path, ["home_id"])
 
 
 def sensor_box_stats(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -143,12 +140,10 @@ def consumption_report(
     """
     good, quarantine = co.parse_readings(_wide(spark, tables_dir))
     if write:
-        write_table(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"))
+        append_new(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"), ["home_id", "seq"])
     series = co.filled_long(co.filter_time_range(co.dedup_readings(good), start, end))
     if write:
-        series_path = series_path or scratch_path(spark, "filled-series")
-        write_partitioned(series, series_path, ["home_id"])
-        series = spark.read.parquet(series_path)
+        series = write_and_read(series, series_path or scratch_path(spark, "filled-series"), ["home_id"])
     report = co.report_from_series(series).select(
         "home_id",
         "sensor",
@@ -164,6 +159,4 @@ def consumption_report(
     )
     if not write:
         return report
-    path = output_path or scratch_path(spark, "consumption-report")
-    write_partitioned(report, path, ["home_id"])
-    return spark.read.parquet(path).select(*report.columns)
+    return write_and_read(report, output_path or scratch_path(spark, "consumption-report"), ["home_id"])

@@ -15,7 +15,7 @@ from homelens.operators import intervals as iv
 from homelens.session import materialize, scratch_path
 from homelens.sources.count_files import write_count_files
 from homelens.sources.tables import read_table
-from homelens.sources.writers import write_partitioned
+from homelens.sources.writers import write_and_read
 
 # Widths the sparse-count report runs: a day, six hours, and seven hours (which does
 # not divide a day).
@@ -60,9 +60,7 @@ def interval_summary(
     counts = iv.interval_summary(grid_events(spark, tables_dir), width_sec)
     if not write:
         return counts
-    path = output_path or scratch_path(spark, "interval-counts")
-    write_partitioned(counts, path, ["home_id"])
-    return spark.read.parquet(path).select("home_id", "interval_start", "sensor_id", "n")
+    return write_and_read(counts, output_path or scratch_path(spark, "interval-counts"), ["home_id"])
 
 
 def interval_counts_sparse(

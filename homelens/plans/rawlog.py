@@ -8,7 +8,7 @@ from homelens.operators import intervals as iv
 from homelens.operators import rawlog as rl
 from homelens.session import scratch_path
 from homelens.sources.tables import read_table
-from homelens.sources.writers import write_partitioned, write_table
+from homelens.sources.writers import append_new, write_and_read
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,10 +38,8 @@ def raw_log_dating(
     dated, rejected = rl.date_log(raw, catalog)
     if not write:
         return dated
-    write_table(rejected, quarantine_path or scratch_path(spark, "raw-log-quarantine"))
-    path = output_path or scratch_path(spark, "dated-log")
-    write_partitioned(dated, path, ["home_id"])
-    return spark.read.parquet(path).select("home_id", "seq", "ts", "sensor_id", "event_time")
+    append_new(rejected, quarantine_path or scratch_path(spark, "raw-log-quarantine"), ["home_id", "seq"])
+    return write_and_read(dated, output_path or scratch_path(spark, "dated-log"), ["home_id"])
 
 
 def raw_log_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +66,4 @@ def raw_log_interval_summary(
     counts = iv.interval_summary(dated, width_sec)
     if not write:
         return counts
-    path = output_path or scratch_path(spark, "raw-log-interval-counts")
-    write_partitioned(counts, path, ["home_id"])
-    return spark.read.parquet(path).select("home_id", "interval_start", "sensor_id", "n")
+    return write_and_read(counts, output_path or scratch_path(spark, "raw-log-interval-counts"), ["home_id"])

@@ -1,25 +1,26 @@
 """Daily counts maintained from activity events arriving as a stream.
 
-Rows arrive in ``received_at`` order, possibly days after their ``event_time``.
-Re-delivered copies (same ``home_id`` and ``seq``, same arrival time) are dropped by
-streaming de-duplication, bounded by a watermark on the arrival time. Counts are a
-stateful aggregation keyed by home and calendar day of the event (plus sensor), in
-update mode: every micro-batch emits the new totals of the keys it touched and a
-``foreachBatch`` sink merges them into a Parquet table partitioned by home. Totals
-are absolute, so re-running a micro-batch after a restart rewrites the same values;
-the checkpoint records which input files were consumed.
+Every micro-batch lands its events in a table partitioned by day, skipping rows that are
+landed already, then counts the home-days it touched again from the landed rows and
+appends their new totals. Landed rows are only ever added, so the largest total of a key
+is its newest. Nothing depends on the order or the age of the arriving files: a row counts
+however late it comes, and a batch replayed after a stop between any two writes ends in
+the same totals. The stream keeps no state beyond the list of files it has read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from homelens.functions.noise import is_noise
-from homelens.sources.landing import merge_partitions
+from homelens.sources.landing import land_activity_events
+from homelens.sources.writers import append_new, distinct_values
 
 ACTIVITY_EVENT_SCHEMA = (
     "home_id string, seq bigint, event_time timestamp_ntz, event_id int, marquee_text string, "
@@ -27,70 +28,91 @@ ACTIVITY_EVENT_SCHEMA = (
     "extra_column string, received_at timestamp_ntz"
 )
 
-# Copies of a row share its arrival time, so a bounded horizon keeps the dedup state
-# small. Files must reach the stream in arrival order within this horizon: rows more
-# than that out of order count as late for the de-duplication and are not counted.
-DEFAULT_DEDUP_HORIZON = "7 days"
+#: Totals tables: the keys, then the total.
+DAILY_ACTIVITY = "home_id string, day date, activity bigint"
+DAILY_SENSOR_COUNTS = "home_id string, day date, sensor_id int, n bigint"
+
+# Spark's file source skips files that are a week older than the newest one unless told
+# otherwise; a file may arrive with any modification time.
+ANY_FILE_AGE = "36500d"
 
 
 def activity_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Activity rows as a stream of Parquet files landing under ``source_path``."""
-    reader = spark.readStream.schema(ACTIVITY_EVENT_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(ACTIVITY_EVENT_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_path)
 
 
-def arrivals(stream: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Usable rows (time and id present), one per ``(home_id, seq)``."""
+def daily_activity(events: DataFrame) -> DataFrame:
+    """``(home_id, day, activity)``: non-noise events of landed rows."""
     return (
-        stream.filter(F.col("event_time").isNotNull() & F.col("event_id").isNotNull())
-        .withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["home_id", "seq"])
+        events.filter(~is_noise("text1", "text2", "text3"))
+        .groupBy("home_id", "day")
+        .agg(F.count(F.lit(1)).alias("activity"))
     )
 
 
-def daily_activity_counts(stream: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Streaming ``(home_id, day, activity)`` of non-noise events."""
-    clean = arrivals(stream, dedup_horizon).filter(~is_noise("marquee_text", "marquee_text_2", "marquee_text_3"))
-    return clean.groupBy("home_id", F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("activity"))
+def daily_sensor_counts(events: DataFrame) -> DataFrame:
+    """``(home_id, day, sensor_id, n)``: all landed rows, without the noise filter."""
+    return events.groupBy("home_id", "day", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_sensor_counts(stream: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Streaming ``(home_id, day, sensor_id, n)`` of all usable events (no noise filter)."""
-    return (
-        arrivals(stream, dedup_horizon)
-        .groupBy("home_id", F.to_date("event_time").alias("day"), F.col("event_id").cast("int").alias("sensor_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def land_batch(good: DataFrame, events_path: str) -> DataFrame:
+    """Land a batch's typed events; return all landed events of the home-days it touches."""
+    append_new(good, events_path, ["home_id", "seq"], ["day"], "day")
+    landed = good.sparkSession.read.schema(good.schema).parquet(events_path)
+    touched = good.select("home_id", "day").distinct()
+    return landed.filter(F.col("day").isin(distinct_values(good, "day"))).join(touched, ["home_id", "day"], "left_semi")
 
 
-def upsert_batches(table_path: str, keys: Sequence[str], partition_by: Sequence[str] = ("home_id",)) -> Callable:
-    """A ``foreachBatch`` function that merges each micro-batch into ``table_path``."""
+def append_totals(totals: DataFrame, totals_path: str) -> None:
+    """Add the new totals of some keys to a totals table."""
+    totals.hint("rebalance").write.mode("append").parquet(totals_path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.sparkSession, batch, table_path, partition_by, keys)
 
-    return merge
+def read_totals(spark: SparkSession, totals_path: str, schema: str) -> DataFrame:
+    """The newest total of every key; ``schema`` names the keys, then the total."""
+    *keys, total = StructType.fromDDL(schema).fieldNames()
+    return spark.read.schema(schema).parquet(totals_path).groupBy(*keys).agg(F.max(total).alias(total))
 
 
-def run_to_table(
-    counts: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    keys: Sequence[str],
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start a counting stream that keeps ``table_path`` up to date."""
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert_batches(table_path, keys))
-    )
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_path: str,
+                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that hands the typed, distinct events of each micro-batch to ``handle``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        good = land_activity_events(batch)[0].persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(good)
+        finally:
+            good.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(run)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def run_counts(
+    stream: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    events_path: str,
+    totals_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps the totals of ``count`` up to date; see :func:`read_totals`."""
+
+    def handle(good: DataFrame) -> None:
+        append_totals(count(land_batch(good, events_path)), totals_path)
+
+    return for_each_batch(stream, handle, checkpoint_path, available_now, processing_time)

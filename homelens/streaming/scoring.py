@@ -1,12 +1,12 @@
-"""Score each home's days with stored models as soon as the event stream closes them.
+"""Score each home's days with stored models as the event stream closes them.
 
-Events are counted per home, calendar day and sensor with an event-time watermark on
-the day: a day is final once events ``lateness`` past it have arrived, and append
-mode emits its counts then. Each micro-batch turns the closed days into one-step
-tensors with the stored sensor order and the stored feature scaling (no refit, so a
-day's score never changes as more days arrive), reconstructs them with the home's
-model and compares the error with the model's stored threshold. Scores are merged
-into a table keyed by home and day.
+Every micro-batch lands its events and counts the home-days it touched again from the
+landed rows. Those days become one-step tensors with the stored sensor order and the
+stored feature scaling (no refit, so a day's score does not change as other days arrive),
+are reconstructed with the home's model, and their error is compared with the model's
+stored threshold. A day that gets more rows later, however late, is scored again; its
+score over most events is its newest. The newest day of the stream is still open and is
+left out when scores are read.
 """
 
 from __future__ import annotations
@@ -17,64 +17,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homelens.operators import features as fe
 from homelens.operators import models as mo
-from homelens.sources.landing import merge_partitions
+from homelens.streaming.daily_counts import append_totals, daily_sensor_counts, for_each_batch, land_batch
 
-DEFAULT_LATENESS = "1 day"
+SCORES = "home_id string, day date, error double, threshold double, is_anomaly boolean, n_events bigint"
 
 
-def closed_day_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming ``(home_id, day_start, sensor_id, n)`` emitted once a day is closed."""
-    usable = stream.filter(F.col("event_time").isNotNull() & F.col("event_id").isNotNull()).withColumn(
-        "day_start", F.to_date("event_time").cast("timestamp_ntz").cast("timestamp")
+def score_days(counts: DataFrame, models: DataFrame) -> DataFrame:
+    """Scores of the modelled homes' days in ``(home_id, day, sensor_id, n)``, with ``n_events``."""
+    days = counts.groupBy("home_id", F.col("day").cast("timestamp_ntz").alias("interval_start")).agg(
+        F.map_from_entries(F.collect_list(F.struct("sensor_id", "n"))).alias("counts"), F.sum("n").alias("n_events")
     )
-    # Copies share their event time, so de-duplication can use the same watermark.
-    return (
-        usable.withWatermark("day_start", lateness)
-        .dropDuplicatesWithinWatermark(["home_id", "seq"])
-        .groupBy("home_id", "day_start", F.col("event_id").cast("int").alias("sensor_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def score_closed_days(counts: DataFrame, models: DataFrame) -> DataFrame:
-    """``(home_id, day, error, threshold, is_anomaly)`` for closed days of modelled homes."""
-    rows = (
-        counts.withColumn("interval_start", F.to_date("day_start").cast("timestamp_ntz"))
-        .groupBy("home_id", "interval_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("sensor_id", F.col("n").cast("long")))).alias("counts"))
-    )
-    aligned = rows.join(models.select("home_id", "sensor_ids"), "home_id")
+    aligned = days.drop("n_events").join(models.select("home_id", "sensor_ids"), "home_id")
     feats = fe.feature_rows(aligned, sensors_col="sensor_ids")
-    stats = mo.stored_scaling(models)
-    tensors = fe.day_tensors(fe.standardize_with(feats, stats))
-    errors = mo.reconstruction_errors(tensors, models)
-    return errors.join(models.select("home_id", "threshold"), "home_id").withColumn(
-        "is_anomaly", F.col("error") > F.col("threshold")
+    tensors = fe.day_tensors(fe.standardize_with(feats, mo.stored_scaling(models)))
+    totals = days.select("home_id", F.to_date("interval_start").alias("day"), "n_events")
+    return (
+        mo.reconstruction_errors(tensors, models)
+        .join(models.select("home_id", "threshold"), "home_id")
+        .join(totals, ["home_id", "day"])
+        .select("home_id", "day", "error", "threshold", (F.col("error") > F.col("threshold")).alias("is_anomaly"), "n_events")
     )
 
 
 def run_scoring(
-    spark: SparkSession,
     stream: DataFrame,
     model_path: str,
+    events_path: str,
     scores_path: str,
     checkpoint_path: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that scores closed days into ``scores_path``."""
+    """Start the stream that scores every day it touches; see :func:`read_scores`."""
+
+    def handle(good: DataFrame) -> None:
+        models = mo.load_models(good.sparkSession, model_path, keys=good)
+        append_totals(score_days(daily_sensor_counts(land_batch(good, events_path)), models), scores_path)
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        models = mo.load_models(batch.sparkSession, model_path)
-        scores = score_closed_days(batch, models).select("home_id", "day", "error", "threshold", "is_anomaly")
-        merge_partitions(batch.sparkSession, scores, scores_path, ["home_id"], ["home_id", "day"])
+    return for_each_batch(stream, handle, checkpoint_path, available_now, processing_time)
 
-    writer = (
-        closed_day_counts(stream, lateness)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(score_batch)
+
+def read_scores(spark: SparkSession, scores_path: str) -> DataFrame:
+    """The newest score of every closed day."""
+    scores = spark.read.schema(SCORES).parquet(scores_path)
+    newest = scores.agg(F.max("day")).first()[0]
+    return (
+        scores.filter(F.col("day") < F.lit(newest))
+        .groupBy("home_id", "day")
+        .agg(F.max_by(F.struct("error", "threshold", "is_anomaly"), "n_events").alias("score"))
+        .select("home_id", "day", "score.*")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

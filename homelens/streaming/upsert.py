@@ -1,40 +1,29 @@
 """Incremental daily activity: merge each arriving batch and relabel only touched homes.
 
-A batch of activity rows is handled in four small steps, none of which rereads a
-home's whole event history:
-
-1. rows whose ``(home_id, seq)`` is already landed are dropped, checking only the
-   landed partitions of the ``(home, day)`` pairs the batch touches;
-2. the new rows are merged into the landed-events table, partitioned by home and day;
-3. their non-noise counts are added to the stored daily counts of those days;
-4. the levels of every touched home are recomputed from its daily counts (one row
-   per day) and written over that home's partition of the levels table, since a
-   home's band depends on all of its days.
-
-Homes the batch does not touch keep their rows, and replaying a batch changes
-nothing: its rows are all landed already, so nothing is counted twice.
+A batch of activity rows is handled in three steps, none of which rereads a home's whole
+event history:
+
+1. rows not landed yet are appended to the landed events, partitioned by day;
+2. the home-days of the batch are counted again from the landed events and their totals
+   appended to the daily counts;
+3. the levels of the batch's homes are recomputed from their daily counts (one row per
+   day) and written over those homes' partitions of the levels table, since a home's band
+   depends on all of its days.
+
+Homes the batch does not touch keep their rows. Every step starts from what is stored, not
+from what the step before it found new, so replaying a batch changes nothing and repairs
+whatever a stop between two steps left undone.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from homelens.functions.noise import is_noise
 from homelens.operators import activity as act
-from homelens.session import materialize
-from homelens.sources.landing import land_activity_events, merge_partitions, read_if_exists
+from homelens.sources.landing import land_activity_events
 from homelens.sources.writers import write_partitioned
-
-
-def new_events(spark: SparkSession, good: DataFrame, events_path: str) -> DataFrame:
-    """Rows of ``good`` whose ``(home_id, seq)`` is not landed yet."""
-    landed = read_if_exists(spark, events_path)
-    if landed is None:
-        return good
-    touched = good.select("home_id", "day").distinct()
-    known = landed.join(touched, ["home_id", "day"], "left_semi").select("home_id", "seq")
-    return good.join(known, ["home_id", "seq"], "left_anti")
+from homelens.streaming.daily_counts import DAILY_ACTIVITY, append_totals, daily_activity, land_batch, read_totals
 
 
 def upsert_daily_activity(
@@ -48,29 +37,17 @@ def upsert_daily_activity(
     margin: float = act.DEFAULT_MARGIN,
 ) -> None:
     """Merge one batch of raw activity rows and refresh the touched homes' levels."""
-    good, _ = land_activity_events(batch)
-    fresh = materialize(new_events(spark, good, events_path))
-    if fresh.isEmpty():
-        return
-    merge_partitions(spark, fresh, events_path, ["home_id", "day"], ["home_id", "seq"])
-
-    added = fresh.filter(~is_noise("text1", "text2", "text3")).groupBy("home_id", "day").agg(
-        F.count(F.lit(1)).alias("added")
-    )
-    stored = read_if_exists(spark, counts_path)
-    if stored is None:
-        updated = added.select("home_id", "day", F.col("added").alias("activity"))
-    else:
-        updated = (
-            added.join(stored.select("home_id", "day", "activity"), ["home_id", "day"], "left")
-            .select("home_id", "day", (F.coalesce("activity", F.lit(0)) + F.col("added")).alias("activity"))
-        )
-    merge_partitions(spark, updated, counts_path, ["home_id"], ["home_id", "day"])
-
-    touched = fresh.select("home_id").distinct()
-    daily = spark.read.parquet(counts_path).join(touched, "home_id", "left_semi").select("home_id", "day", "activity")
-    write_partitioned(act.activity_report(daily, fraction, seed, margin), levels_path, ["home_id"])
+    good = land_activity_events(batch)[0].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_totals(daily_activity(land_batch(good, events_path)), counts_path)
+        touched = good.select("home_id").distinct()
+        daily = read_totals(spark, counts_path, DAILY_ACTIVITY).join(touched, "home_id", "left_semi")
+        write_partitioned(act.activity_report(daily, fraction, seed, margin), levels_path, ["home_id"])
+    finally:
+        good.unpersist()
 
 
 def read_levels(spark: SparkSession, levels_path: str) -> DataFrame:
-    return spark.read.parquet(levels_path).select("home_id", "day", "activity", "level")
+    """The stored levels: one row per home and active day."""
+    levels = spark.read.schema(f"{DAILY_ACTIVITY}, level string").parquet(levels_path)
+    return levels.select("home_id", "day", "activity", "level")

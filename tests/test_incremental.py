@@ -6,6 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from homelens.operators import models as mo
+from homelens.streaming import daily_counts as dc
+from homelens.streaming import scoring, upsert
 from homelens.streaming.upsert import read_levels, upsert_daily_activity
 
 SCHEMA = (
@@ -37,10 +42,8 @@ def test_batches_merge_to_the_whole_report(spark):
 
 
 def test_stream_counts_take_late_rows_and_survive_a_restart(spark):
-    from homelens.streaming import daily_counts as dc
-
     root = tempfile.mkdtemp(prefix="stream-")
-    landing, table, checkpoint = (os.path.join(root, p) for p in ("landing", "table", "checkpoint"))
+    landing, events, table, checkpoint = (os.path.join(root, p) for p in ("landing", "events", "table", "checkpoint"))
     first = [_row("A", 1, 1, received=dt.datetime(2024, 1, 1, 12)), _row("A", 2, 1, received=dt.datetime(2024, 1, 1, 12)),
              _row("A", 3, 2, text="5 W", received=dt.datetime(2024, 1, 2, 12))]
     # The second file brings a row for day 1 two days late and a copy of seq 2.
@@ -49,10 +52,10 @@ def test_stream_counts_take_late_rows_and_survive_a_restart(spark):
 
     def run():
         stream = dc.activity_stream(spark, landing, max_files_per_trigger=1)
-        dc.run_to_table(dc.daily_activity_counts(stream), table, checkpoint, ["home_id", "day"]).awaitTermination()
+        dc.run_counts(stream, dc.daily_activity, events, table, checkpoint).awaitTermination()
 
     def counts():
-        return {(r["day"].day): r["activity"] for r in spark.read.parquet(table).collect()}
+        return {(r["day"].day): r["activity"] for r in dc.read_totals(spark, table, dc.DAILY_ACTIVITY).collect()}
 
     def land(rows, name):
         # One file per arrival time, written in arrival order, as a landing zone receives them.
@@ -67,3 +70,67 @@ def test_stream_counts_take_late_rows_and_survive_a_restart(spark):
     run()
     run()
     assert counts() == {1: 3, 3: 1}
+
+
+def test_files_count_whatever_their_order_and_age(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, events, table, checkpoint = (os.path.join(root, p) for p in ("landing", "events", "table", "checkpoint"))
+
+    def land(row, name, days_old=0):
+        folder = os.path.join(landing, name)
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(folder)
+        for file in os.listdir(folder):
+            stamp = os.stat(os.path.join(folder, file)).st_mtime - days_old * 86400
+            os.utime(os.path.join(folder, file), (stamp, stamp))
+
+    def run():
+        stream = dc.activity_stream(spark, landing, max_files_per_trigger=1)
+        dc.run_counts(stream, dc.daily_sensor_counts, events, table, checkpoint).awaitTermination()
+
+    land(_row("A", 1, 25), "newest")
+    run()
+    land(_row("A", 2, 5), "twenty-days-late")
+    land(_row("A", 3, 5), "old-file", days_old=40)
+    run()
+    totals = dc.read_totals(spark, table, dc.DAILY_SENSOR_COUNTS)
+    assert sorted((r["day"].day, r["sensor_id"], r["n"]) for r in totals.collect()) == [(5, 5, 2), (25, 5, 1)]
+
+
+@pytest.mark.parametrize("broken", ["append_totals", "write_partitioned"])
+def test_a_replay_repairs_a_batch_stopped_between_two_writes(spark, monkeypatch, broken):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    paths = [os.path.join(root, p) for p in ("events", "counts", "levels")]
+    first = spark.createDataFrame([_row("A", i, 1 + i % 3) for i in range(9)], SCHEMA)
+    second = spark.createDataFrame([_row("A", 20, 3), _row("A", 21, 4)], SCHEMA)
+    upsert_daily_activity(spark, first, *paths)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, broken, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_daily_activity(spark, second, *paths)
+    upsert_daily_activity(spark, second, *paths)
+    assert {r["day"].day: r["activity"] for r in read_levels(spark, paths[2]).collect()} == {1: 3, 2: 3, 3: 4, 4: 1}
+
+
+def test_late_rows_score_their_day_again(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="scoring-")
+    landing, events, scores, checkpoint = (os.path.join(root, p) for p in ("landing", "events", "scores", "checkpoint"))
+    # A stand-in for stored models: the error of a day is its number of events.
+    monkeypatch.setattr(mo, "load_models", lambda session, path, keys: None)
+    monkeypatch.setattr(
+        scoring, "score_days",
+        lambda counts, models: counts.groupBy("home_id", "day").agg({"n": "sum"}).selectExpr(
+            "home_id", "day", "double(`sum(n)`) as error", "1.5D as threshold", "`sum(n)` > 1.5 as is_anomaly", "`sum(n)` as n_events"
+        ),
+    )
+
+    def run(rows, name):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        scoring.run_scoring(dc.activity_stream(spark, landing), "", events, scores, checkpoint).awaitTermination()
+        return sorted((r["day"].day, r["error"], r["is_anomaly"]) for r in scoring.read_scores(spark, scores).collect())
+
+    assert run([_row("A", 1, 1), _row("A", 2, 25)], "a") == [(1, 1.0, False)]
+    assert run([_row("A", 3, 1), _row("A", 4, 26)], "b") == [(1, 2.0, True), (25, 1.0, False)]
