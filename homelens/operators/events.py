@@ -121,52 +121,26 @@ def empty_columns_per_home(raw: DataFrame, candidates: tuple[str, ...] = CANDIDA
 def drop_empty_columns(df: DataFrame, candidates: tuple[str, ...] | None = None) -> DataFrame:
     """Drop the columns (of ``candidates``, default all) that are null in every row.
 
-    One aggregation pass over just those columns finds them; its single result row
-    is all that reaches the driver.
+    A column is searched only as far as its first value.
     """
     names = [c for c in (candidates or tuple(df.columns)) if c in df.columns]
-    if not names:
-        return df
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in names]).first()
-    return df.drop(*[c for c in names if counts[c] == 0])
+    return df.drop(*[c for c in names if df.select(c).filter(F.col(c).isNotNull()).isEmpty()])
 
 
 def drop_unused_columns(df: DataFrame, names: tuple[str, ...] = UNUSED_EVENT_COLUMNS) -> DataFrame:
     return df.drop(*[n for n in names if n in df.columns])
 
 
-def events_newest_first(raw: DataFrame, hot_rows: int = 1 << 20, pieces: int = 255) -> DataFrame:
+def events_newest_first(raw: DataFrame) -> DataFrame:
     """Usable events ranked newest first per home (ties by ``seq``), ranks 1..n.
 
-    Rows are ranked inside hours of event time, and an hour holding more than
-    ``hot_rows`` rows of one home is cut further, into up to ``pieces + 1`` parts at
-    approximate quantiles of its event times, so neither a busy home nor a busy hour
-    is ordered in a single task.
+    Rows are dealt into ranges of home, time and ``seq`` and ranked inside each range, so
+    neither a busy home nor a busy instant is ordered in a single task.
     """
-    from homelens.functions.timeparse import hour_index
     from homelens.operators.ordering import rank_within
     from homelens.session import materialize
 
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    events = materialize(grid_events(raw).withColumn("_hour", hour_index("ts")).withColumn("_us", micros))
-    hot = events.groupBy("home_id", "_hour").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    sub = F.lit(0)
-    if not hot.isEmpty():
-        probs = F.array(*[F.lit(i / (pieces + 1)) for i in range(1, pieces + 1)])
-        cuts = (
-            events.join(hot.select("home_id", "_hour"), ["home_id", "_hour"], "left_semi")
-            .groupBy("home_id", "_hour")
-            .agg(F.percentile_approx("_us", probs, 10000).alias("_cuts"))
-        )
-        events = events.join(cuts, ["home_id", "_hour"], "left")
-        sub = F.coalesce(F.size(F.filter("_cuts", lambda c: c > F.col("_us"))), F.lit(0))
-    # Newer rows of an hour pass fewer cuts, so ``pieces - sub`` falls with time like the hour.
-    bucket = F.col("_hour") * F.lit(pieces + 1) + (F.lit(pieces) - sub)
-    return rank_within(
-        events,
-        ["home_id"],
-        [F.col("ts").desc(), F.col("seq").asc()],
-        bucket,
-        bucket_descending=True,
-        materialize_input=False,
-    ).select("home_id", "seq", "ts", "sensor_id", "rank")
+    order = [F.col("ts").desc(), F.col("seq").asc()]
+    ranges = grid_events(raw).repartitionByRange(F.col("home_id"), *order).withColumn("_range", F.spark_partition_id())
+    ranked = rank_within(materialize(ranges), ["home_id"], order, F.col("_range"), materialize_input=False)
+    return ranked.select("home_id", "seq", "ts", "sensor_id", "rank")

@@ -17,6 +17,9 @@ when it is small) instead of a range join.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,25 +133,28 @@ def _inside_grid(slots: DataFrame, bounds: DataFrame, key: str, include_last_day
     return slots.join(last, key).filter(F.to_date("interval_start") < F.col("_end_day")).drop("_end_day")
 
 
+def _roll_up(slots: DataFrame, bounds: DataFrame, width_sec: int, key: str, include_last_day: bool = False) -> DataFrame:
+    """Counts per grid bucket from slots whose width divides both the bucket's and a day."""
+    starts = slots.withColumnRenamed("interval_start", "ts")
+    assigned = assign_intervals(starts, bounds, width_sec, key, include_last_day)
+    return assigned.groupBy(key, "interval_start", "sensor_id").agg(F.sum("n").alias("n"))
+
+
 def _grid_counts(
     events: DataFrame, width_sec: int, key: str, include_last_day: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(bounds, inside_counts, sensors)`` for one width, by the cheapest exact route.
+    """``(bounds, inside_counts, sensors)`` for one width.
 
-    The small aggregate that bounds and sensor lists come from is written once, so the
-    events are scanned and de-duplicated once (twice for widths that do not divide a
-    day, whose assignment needs each event's time).
+    Events are scanned and counted once, in slots that divide the width and a day; that
+    small aggregate is written once and everything else comes from it.
     """
-    if DAY_SECONDS % _check_width(width_sec) == 0:
-        slots = materialize(slot_counts(events, width_sec, key))
-        bounds = _slot_bounds(slots, key)
-        sensors = slots.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
+    base = gcd(_check_width(width_sec), DAY_SECONDS)
+    slots = materialize(slot_counts(events, base, key))
+    bounds = _slot_bounds(slots, key)
+    sensors = slots.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
+    if base == width_sec:
         return bounds, _inside_grid(slots, bounds, key, include_last_day), sensors
-    days = materialize(slot_counts(events, DAY_SECONDS, key))
-    bounds = _slot_bounds(days, key)
-    sensors = days.groupBy(key).agg(F.array_sort(F.collect_set("sensor_id")).alias("sensors"))
-    counts = count_by_interval(assign_intervals(events, bounds, width_sec, key, include_last_day), key)
-    return bounds, counts, sensors
+    return bounds, _roll_up(slots, bounds, width_sec, key, include_last_day), sensors
 
 
 def sparse_counts(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "home_id") -> DataFrame:
@@ -160,28 +166,16 @@ def sparse_counts(events: DataFrame, width_sec: int = DAY_SECONDS, key: str = "h
 def sparse_counts_for_widths(events: DataFrame, widths, key: str = "home_id") -> DataFrame:
     """Non-zero counts for several widths at once, with ``width_sec`` naming each.
 
-    Widths that divide a day are rolled up from one slot aggregate at their greatest
-    common divisor, which also gives every series' bounds; only the other widths go
-    back to the events.
+    All widths are rolled up from one slot aggregate at their greatest common divisor
+    with a day, which also gives every series' bounds.
     """
-    from functools import reduce
-    from math import gcd
-
     widths = [_check_width(w) for w in widths]
-    aligned = [w for w in widths if DAY_SECONDS % w == 0]
-    base = reduce(gcd, aligned, DAY_SECONDS)
-    slots = materialize(slot_counts(events, base, key))
+    slots = materialize(slot_counts(events, gcd(DAY_SECONDS, *widths), key))
     bounds = _slot_bounds(slots, key)
-    inside = _inside_grid(slots, bounds, key)
-    runs = []
-    for w in widths:
-        if w in aligned:
-            since = F.timestamp_diff("SECOND", midnight("interval_start"), F.col("interval_start"))
-            start = F.timestamp_add("SECOND", F.floor(since / F.lit(w)) * F.lit(w), midnight("interval_start"))
-            counts = inside.groupBy(key, start.alias("interval_start"), "sensor_id").agg(F.sum("n").alias("n"))
-        else:
-            counts = count_by_interval(assign_intervals(events, bounds, w, key), key)
-        runs.append(counts.select(F.lit(w).cast("int").alias("width_sec"), key, "interval_start", "sensor_id", F.col("n").cast("long").alias("n")))
+    runs = [
+        _roll_up(slots, bounds, w, key).select(F.lit(w).cast("int").alias("width_sec"), key, "interval_start", "sensor_id", "n")
+        for w in widths
+    ]
     return reduce(lambda a, b: a.unionByName(b), runs)
 
 

@@ -47,12 +47,8 @@ def log_anchors(catalog: DataFrame) -> DataFrame:
     )
 
 
-def date_log(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give every usable row a full timestamp; return ``(dated, rejected)``.
-
-    ``dated`` is ``(home_id, seq, ts, sensor_id, event_time)``. ``rejected`` lists
-    the other rows with ``reason`` ``bad_time``, ``bad_id`` or ``no_anchor``.
-    """
+def date_log(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give every usable row a full timestamp: ``(home_id, seq, ts, sensor_id, event_time)``."""
     classified = classify_rows(raw)
     anchors = log_anchors(catalog)
     segments = day_segments(classified).join(anchors, "home_id", "left")
@@ -67,8 +63,12 @@ def date_log(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     full_rows = classified.filter(
         F.col("clock_sec").isNull() & F.col("full_ts").isNotNull() & F.col("sensor_id").isNotNull()
     ).select("home_id", "seq", F.col("full_ts").alias("ts"), "sensor_id", "event_time")
-    dated = clock_rows.unionByName(full_rows)
+    return clock_rows.unionByName(full_rows)
+
 
+def rejected_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that get no timestamp, with ``reason`` ``bad_time``, ``bad_id`` or ``no_anchor``."""
+    classified = classify_rows(raw)
     reason = (
         F.when(F.col("clock_sec").isNull() & F.col("full_ts").isNull(), F.lit("bad_time"))
         .when(F.col("sensor_id").isNull(), F.lit("bad_id"))
@@ -78,7 +78,7 @@ def date_log(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     unanchored = (
         classified.filter(F.col("clock_sec").isNotNull() & F.col("sensor_id").isNotNull())
-        .join(anchors, "home_id", "left_anti")
+        .join(log_anchors(catalog), "home_id", "left_anti")
         .select("home_id", "seq", "event_time", "event_id", F.lit("no_anchor").alias("reason"))
     )
-    return dated, bad.unionByName(unanchored)
+    return bad.unionByName(unanchored)

@@ -49,7 +49,7 @@ def power_readings_ingest(
 
 def deduplicated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reading row per home and instant with its position by ``seq``."""
-    return co.with_positions(readings(spark, tables_dir)).select("home_id", "seq", "ts", "pos")
+    return co.with_positions(readings(spark, tables_dir).select("home_id", "seq", "ts")).select("home_id", "seq", "ts", "pos")
 
 
 def readings_in_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:

@@ -35,18 +35,16 @@ def raw_log_dating(
     checkpoint root); the written log is returned. ``write=False`` returns the plan.
     """
     raw, catalog = _inputs(spark, tables_dir)
-    dated, rejected = rl.date_log(raw, catalog)
+    dated = rl.date_log(raw, catalog)
     if not write:
         return dated
-    append_new(rejected, quarantine_path or scratch_path(spark, "raw-log-quarantine"), ["home_id", "seq"])
+    append_new(rl.rejected_rows(raw, catalog), quarantine_path or scratch_path(spark, "raw-log-quarantine"), ["home_id", "seq"])
     return write_and_read(dated, output_path or scratch_path(spark, "dated-log"), ["home_id"])
 
 
 def raw_log_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the dating job drops, with ``bad_time``, ``bad_id`` or ``no_anchor``."""
-    raw, catalog = _inputs(spark, tables_dir)
-    _, rejected = rl.date_log(raw, catalog)
-    return rejected
+    return rl.rejected_rows(*_inputs(spark, tables_dir))
 
 
 def raw_log_interval_summary(

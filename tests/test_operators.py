@@ -112,7 +112,7 @@ def test_day_segments_of_a_newest_first_log(spark, bucket):
     assert [r["day_index"] for r in seg.orderBy("seq").collect()] == [0, 0, 0, 1, 1, 2]
     catalog = spark.createDataFrame([("log", "Registro", "logs/YH-00000001-raw.xlsx", None, dt.date(2025, 1, 10))],
                                     "kind string, label string, path string, model_key string, as_of date")
-    dated, rejected = rl.date_log(raw, catalog)
+    dated, rejected = rl.date_log(raw, catalog), rl.rejected_rows(raw, catalog)
     days = [r["ts"].day for r in dated.orderBy("seq").collect()]
     assert days == [10, 10, 10, 9, 9, 8]
     assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(5, "bad_time")]
@@ -384,9 +384,8 @@ def test_newest_first_ranks_split_a_busy_hour(spark):
     expected = sorted(
         ((r[1], i + 1) for i, r in enumerate(sorted(rows, key=lambda r: (-r[2].timestamp(), r[1])))),
     )
-    for hot_rows in (10, 1 << 20):
-        got = sorted((r["seq"], r["rank"]) for r in events_newest_first(raw, hot_rows=hot_rows, pieces=7).collect())
-        assert got == expected
+    got = sorted((r["seq"], r["rank"]) for r in events_newest_first(raw).collect())
+    assert got == expected
 
 
 def test_empty_columns_include_absent_ones_and_keep_blank_strings(spark):
@@ -424,7 +423,7 @@ def test_raw_log_rows_without_anchor_or_whole_id_are_reported(spark):
     )
     catalog = spark.createDataFrame([("log", "Registro", "logs/YH-00000001-raw.xlsx", None, dt.date(2024, 1, 10))],
                                     "kind string, label string, path string, model_key string, as_of date")
-    dated, rejected = rl.date_log(raw, catalog)
+    dated, rejected = rl.date_log(raw, catalog), rl.rejected_rows(raw, catalog)
     assert sorted((r["home_id"], r["seq"], r["ts"]) for r in dated.collect()) == [
         ("YH-00000001", 1, D(2024, 1, 10, 8)), ("YH-00000009", 2, D(2024, 1, 1, 6))]
     assert sorted((r["home_id"], r["seq"], r["reason"]) for r in rejected.collect()) == [
