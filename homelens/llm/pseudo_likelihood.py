@@ -1,10 +1,14 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts each word of a document from the words on both sides of it; the
-logarithms of these conditional probabilities sum to the document's score. The vocabulary
-holds the most frequent words by exact counts over the whole corpus; all other words share
-hashed classes. Probabilities have two levels (a group, then a class within it), so
-a word costs the square root of the vocabulary and not all of it.
+Each word of a document is predicted from the words on both sides of it; the logarithms of
+these conditional probabilities sum to the document's score. A word's probability is that of
+its class, given by a small network, times the word's share of its class. The most frequent
+words are classes of their own; all others share hashed classes. Class probabilities have two
+levels (a group, then a class within it), so a class costs the square root of their number.
+
+The shares are exact: a table counts every word of the corpus, grows with it, and is joined
+to the words of each document. A shared word holds less than 1 in ``FREQUENT`` of all
+positions, so no key of that join is large.
 
 Every task trains on its own documents from one starting point, hiding a fixed share of the
 positions of every document; the mean of the networks, weighted by positions seen, scores
@@ -17,10 +21,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelens.llm.words import hash_strings, mix, split_words, text_slices
+from homelens.session import scratch_path
 
 GROUPS = 32
 FREQUENT = 768
@@ -54,15 +60,20 @@ def unflatten(values: np.ndarray) -> Network:
     return out
 
 
-def word_classes(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word (A-Z lowered) and the offsets of each text; ``frequent`` is sorted."""
+def shared_classes(hashes: np.ndarray) -> np.ndarray:
+    """The class that each word belongs to unless it is a frequent one."""
+    return FREQUENT + (mix(hashes) % np.uint64(CLASSES - FREQUENT)).astype(np.int64)
+
+
+def word_classes(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class and hash of each word (A-Z lowered) and the offsets of each text; ``frequent`` is sorted."""
     words = split_words(texts)
     hashes = hash_strings(words.vocabulary, fold_case=True)
-    classes = FREQUENT + (mix(hashes) % np.uint64(CLASSES - FREQUENT)).astype(np.int64)
+    classes = shared_classes(hashes)
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         classes = np.where(frequent[place] == hashes, place, classes)
-    return classes[words.ids], words.rows
+    return classes[words.ids], hashes[words.ids], words.rows
 
 
 def surroundings(classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,25 +136,38 @@ def train_step(network: Network, seen: Network, padded: np.ndarray, places: np.n
         network[name] -= rate * slope / np.sqrt(seen[name] + 1e-8)
 
 
-def frequent_words(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Sorted hashes of the most frequent words, by exact counts of every word of the corpus."""
+def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Every word of the corpus (its hash), the class it may share, and how often it occurs.
+
+    The table is written once below the checkpoint root and read back.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_column, 16 << 20):
             words = split_words(part.column(text_column))
-            times = np.bincount(words.ids, minlength=len(words.vocabulary))
-            yield pa.RecordBatch.from_pydict({"word": hash_strings(words.vocabulary, True).view(np.int64), "times": times})
+            hashes = hash_strings(words.vocabulary, fold_case=True)
+            times = np.bincount(words.ids, minlength=len(hashes))
+            yield pa.RecordBatch.from_pydict({"word": hashes.view(np.int64), "class": shared_classes(hashes), "times": times})
 
-    top = (
+    counts = (
         documents.select(text_column)
-        .mapInArrow(count, "word long, times long")
+        .mapInArrow(count, "word long, class long, times long")
         .groupBy("word")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "word")
-        .limit(FREQUENT)
-        .toPandas()
+        .agg(F.max("class").alias("class"), F.sum("times").alias("times"))
     )
-    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    path = scratch_path(documents.sparkSession, "word-counts")
+    counts.write.parquet(path)
+    return documents.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent words, and the number of positions of each class."""
+    top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT).toPandas()
+    sums = counts.groupBy("class").agg(F.sum("times").alias("times")).toPandas()
+    shared = np.zeros(CLASSES, np.int64)
+    shared[sums["class"].to_numpy(np.int64)] = sums["times"].to_numpy(np.int64)
+    np.subtract.at(shared, top["class"].to_numpy(np.int64), top["times"].to_numpy(np.int64))
+    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), shared
 
 
 def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text", hidden_share: float = 0.15, rate: float = 0.05) -> Network:
@@ -155,7 +179,8 @@ def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text",
         seen = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
         positions = 0
         for part in text_slices(batches, text_column):
-            padded, places = surroundings(*word_classes(part.column(text_column), frequent))
+            classes, _, rows = word_classes(part.column(text_column), frequent)
+            padded, places = surroundings(classes, rows)
             places = random.permutation(places[random.random(len(places)) < hidden_share])
             for at in range(0, len(places), 2048):
                 train_step(network, seen, padded, places[at : at + 2048], rate)
@@ -175,6 +200,16 @@ def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text",
     return unflatten(sums["value"].to_numpy()) if len(sums) else starting_point()
 
 
+def distinct_pairs(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each of its distinct words, and how often the word occurs in it."""
+    order = np.lexsort((words, texts))
+    texts, words = texts[order], words[order]
+    new = np.ones(len(texts), bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (words[1:] != words[:-1])
+    starts = np.flatnonzero(new)
+    return texts[starts], words[starts], np.diff(np.append(starts, len(texts)))
+
+
 def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Train on the corpus and score every document by how well its words follow from each other.
 
@@ -182,22 +217,52 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     ``mean_log_likelihood`` (null for texts without words, null texts included, whose sum is
     0). Rows with equal or null ids are scored one by one. An empty table gives no rows.
     """
-    frequent = frequent_words(documents, text_column)
+    counts = count_words(documents, text_column)
+    frequent, shared = frequent_words(counts)
     context = documents.sparkSession.sparkContext
-    model = context.broadcast((frequent, train(documents, frequent, text_column)))
+    model = context.broadcast((frequent, shared, train(documents, frequent, text_column)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, network = model.value
+        """A row for each text and one for each shared word in it, tied by ``row``."""
+        frequent, shared, network = model.value
+        class_size = np.log(np.maximum(shared, 1))
+        first = TaskContext.get().partitionId() << 40
         for part in text_slices(batches, text_column):
-            classes, rows = word_classes(part.column(text_column), frequent)
-            sums = np.concatenate([[0], np.cumsum(log_probabilities(network, *surroundings(classes, rows)))])
-            count, total = np.diff(rows), sums[rows[1:]] - sums[rows[:-1]]
-            mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
+            classes, hashes, rows = word_classes(part.column(text_column), frequent)
+            values = log_probabilities(network, *surroundings(classes, rows)) - np.where(classes >= FREQUENT, class_size[classes], 0)
+            sums = np.concatenate([[0], np.cumsum(values)])
+            length, total = np.diff(rows), sums[rows[1:]] - sums[rows[:-1]]
+            keys = first + np.arange(part.num_rows)
+            first += part.num_rows
+            # The text's own row counts no word; its made-up word only spreads these rows evenly.
+            spread = mix(keys.view(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column(id_column), pa.array(count), pa.array(total), mean],
-                names=[id_column, "n_words", "log_likelihood", "mean_log_likelihood"],
+                [pa.array(keys), part.column(id_column), pa.array(length), pa.array(total), pa.array(spread), pa.array(np.zeros_like(keys))],
+                names=names,
+            )
+            at = np.flatnonzero(classes >= FREQUENT)
+            texts, words, times = distinct_pairs(np.repeat(np.arange(part.num_rows), length)[at], hashes[at])
+            no_id, zeros = pa.nulls(len(texts), part.column(id_column).type), np.zeros(len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[texts]), no_id, pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(words.view(np.int64)), pa.array(times)],
+                names=names,
             )
 
     kind = documents.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, n_words long, log_likelihood double, mean_log_likelihood double"
-    return documents.select(id_column, text_column).mapInArrow(score, schema)
+    names = ["row", "id", "n_words", "value", "word", "times"]
+    parts = documents.select(id_column, text_column).mapInArrow(score, f"row long, id {kind}, n_words long, value double, word long, times long")
+    # A word that occurs once adds log(1) = 0.
+    repeated = counts.filter("times > 1").select("word", F.log("times").alias("log_count"))
+    return (
+        parts.join(repeated, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.first("id", ignorenulls=True).alias(id_column),
+            F.sum("n_words").alias("n_words"),
+            F.sum(F.col("value") + F.col("times") * F.coalesce("log_count", F.lit(0.0))).alias("log_likelihood"),
+        )
+        .select(
+            id_column, "n_words", "log_likelihood",
+            F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"),
+        )
+    )

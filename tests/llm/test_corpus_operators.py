@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import re
 import zlib
@@ -25,6 +26,7 @@ from homelens.llm import (
     substring_dedup,
 )
 from homelens.llm.components import connected_components
+from homelens.llm.words import hash_strings
 
 WORD = re.compile(r"[^ \t-\r]+")
 SCHEMA = "doc_id long, text string, size string, shard string"
@@ -252,6 +254,18 @@ def test_pseudo_likelihood_prefers_the_learned_order(spark):
     assert (rows[2000].n_words, rows[2000].log_likelihood, rows[2000].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_pseudo_likelihood_tells_words_of_one_class_apart(spark):
+    frequent = [f"f{i}" for i in range(pseudo_likelihood.FREQUENT)]
+    names = [f"r{i}" for i in range(2000)]
+    classes = pseudo_likelihood.shared_classes(hash_strings(pa.array(names), fold_case=True))
+    often, once = [n for n, c in zip(names, classes) if c == classes[0]][:2]
+    texts = [" ".join(frequent * 30), " ".join([often] * 19), often, once, f"{once}x {often.upper()}"]
+    frame = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    rows = sorted((r.n_words, r.log_likelihood) for r in pseudo_likelihood.score_documents(frame).collect())
+    assert [n for n, _ in rows] == [1, 1, 2, 19, 30 * len(frequent)]
+    assert rows[1][1] - rows[0][1] == pytest.approx(math.log(21), abs=1e-6)
+
+
 def test_quality_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     good = lambda: " ".join(random.choice([f"g{i}" for i in range(200)], 60))
