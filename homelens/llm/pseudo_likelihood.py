@@ -10,8 +10,8 @@ The shares are exact: a table counts every word of the corpus, grows with it, an
 to the words of each document. A shared word holds less than 1 in ``FREQUENT`` of all
 positions, so no key of that join is large.
 
-Every task trains on its own documents from one starting point, hiding a fixed share of the
-positions of every document; the mean of the networks, weighted by positions seen, scores
+Every task trains on its own documents from one starting point, predicting each position of
+every document once; the mean of the networks, weighted by positions seen, scores
 the corpus. The network's size is fixed, whatever the size of the corpus.
 """
 
@@ -112,6 +112,13 @@ def log_probabilities(network: Network, padded: np.ndarray, places: np.ndarray,
     return out
 
 
+def _sum_rows(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of ``values`` by id."""
+    width = values.shape[1]
+    cells = (ids[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), size * width).reshape(size, width).astype(np.float32)
+
+
 def train_step(network: Network, seen: Network, padded: np.ndarray, places: np.ndarray, rate: float) -> None:
     """One gradient step (Adagrad) on the words at ``places``."""
     inputs, hidden, groups, members = predict(network, padded, places)
@@ -122,12 +129,12 @@ def train_step(network: Network, seen: Network, padded: np.ndarray, places: np.n
     members /= len(places)
     pulled = (groups @ network["group"].T + members @ network["member"].T) * (1 - hidden**2)
     back = pulled @ network["mixing"].T / WINDOW
-    slopes = {name: np.zeros(SHAPES[name], np.float32) for name in ("left", "right", "member_bias")}
-    for k in range(1, WINDOW + 1):
-        np.add.at(slopes["left"], padded[places - k], back[:, :WIDTH])
-        np.add.at(slopes["right"], padded[places + k], back[:, WIDTH:])
-    np.add.at(slopes["member_bias"], target // GROUPS, members)
-    slopes |= {
+    steps = np.repeat(np.arange(1, WINDOW + 1), len(places))
+    around = np.tile(places, WINDOW)
+    slopes = {
+        "left": _sum_rows(padded[around - steps], np.tile(back[:, :WIDTH], (WINDOW, 1)), CLASSES + 1),
+        "right": _sum_rows(padded[around + steps], np.tile(back[:, WIDTH:], (WINDOW, 1)), CLASSES + 1),
+        "member_bias": _sum_rows(target // GROUPS, members, GROUPS),
         "mixing": inputs.T @ pulled, "shift": pulled.sum(axis=0),
         "group": hidden.T @ groups, "group_bias": groups.sum(axis=0), "member": hidden.T @ members,
     }
@@ -170,8 +177,8 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), shared
 
 
-def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text", hidden_share: float = 0.15, rate: float = 0.05) -> Network:
-    """Train on every document and average the tasks' networks."""
+def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text", rate: float = 0.05) -> Network:
+    """Train on every position of every document and average the tasks' networks."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(17)
@@ -181,7 +188,7 @@ def train(documents: DataFrame, frequent: np.ndarray, text_column: str = "text",
         for part in text_slices(batches, text_column):
             classes, _, rows = word_classes(part.column(text_column), frequent)
             padded, places = surroundings(classes, rows)
-            places = random.permutation(places[random.random(len(places)) < hidden_share])
+            places = random.permutation(places)
             for at in range(0, len(places), 2048):
                 train_step(network, seen, padded, places[at : at + 2048], rate)
             positions += len(places)

@@ -266,6 +266,16 @@ def test_pseudo_likelihood_tells_words_of_one_class_apart(spark):
     assert rows[1][1] - rows[0][1] == pytest.approx(math.log(21), abs=1e-6)
 
 
+def test_pseudo_likelihood_learns_from_every_position(spark):
+    names = [f"r{i}" for i in range(200)]
+    classes = pseudo_likelihood.shared_classes(hash_strings(pa.array(names), fold_case=True))
+    groups = {c // pseudo_likelihood.GROUPS: n for n, c in zip(names, classes)}
+    frame = spark.createDataFrame([(" ".join(groups.values()),)], "text string")
+    learned = pseudo_likelihood.train(frame, np.zeros(0, np.uint64))["member_bias"]
+    changed = np.abs(learned - pseudo_likelihood.starting_point()["member_bias"]).max(axis=1) > 1e-4
+    assert set(np.flatnonzero(changed)) == set(groups) and len(groups) == 8
+
+
 def test_quality_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     good = lambda: " ".join(random.choice([f"g{i}" for i in range(200)], 60))
