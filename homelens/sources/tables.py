@@ -11,6 +11,7 @@ LANDING_TABLES = (
     "count_file_lines",
     "dataset_catalog",
     "sensor_codes",
+    "workbook_files",
 )
 
 

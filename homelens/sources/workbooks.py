@@ -1,13 +1,16 @@
 """Bulk ingestion of spreadsheet workbooks (.xlsx) from many homes.
 
-Spark lists and reads the files as binary records; each file is decoded on an
-executor (an .xlsx file is a zip archive of XML parts) into long landing rows
+The files come as binary records, from a folder or from a table with their path and
+content; each is decoded on an executor (an .xlsx file is a zip archive of XML parts)
+into long landing rows
 ``(path, home_id, seq, column, value)``: one row per non-empty cell of the chosen
 sheet, with the header row giving the column names (a blank header becomes
-``Unnamed: N``, as pandas names it) and ``seq`` the 1-based data row number. A file
-that cannot be decoded yields a single row with ``error`` set and no cells, so bad
-files are reported instead of failing the load. Parallelism is one task per file
-batch; no file passes through the driver.
+``Unnamed: N``, as pandas names it) and ``seq`` the 1-based data row number. Date cells
+hold serial numbers that only their style tells from other numbers; they become
+``yyyy-MM-dd HH:mm:ss`` text, by the date system of their workbook. A file without data
+cells yields a single row without a cell, and one that cannot be decoded a single row
+with ``error`` set, so every file is reported and none fails the load. Parallelism is one
+task per file batch; no file passes through the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -31,6 +35,11 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+# Number formats that every workbook knows without defining them and that show dates or times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a number format that are shown as they stand, and colours, conditions and locales.
+_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE | re.DOTALL)
+
 
 def _column_index(letters: str) -> int:
     n = 0
@@ -60,7 +69,48 @@ def _sheet_part(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
     return chosen.get("name"), part
 
 
-def _cell_text(cell, strings: list[str]) -> str | None:
+def _date_styles(archive: zipfile.ZipFile) -> set[int]:
+    """Cell styles whose number format shows a date or a time."""
+    if "xl/styles.xml" not in archive.namelist():
+        return set()
+    root = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+
+    def shows_date(number_format: int) -> bool:
+        if number_format not in own:
+            return number_format in _DATE_FORMATS
+        code = _LITERALS.sub("", own[number_format]).split(";")[0]
+        return code.lower() != "general" and re.search("[dmyhs]", code, re.IGNORECASE) is not None
+
+    styles = root.findall("m:cellXfs/m:xf", _NS)
+    return {i for i, style in enumerate(styles) if shows_date(int(style.get("numFmtId", 0)))}
+
+
+def _counts_from_1904(archive: zipfile.ZipFile) -> bool:
+    properties = ElementTree.fromstring(archive.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return properties is not None and properties.get("date1904") in ("1", "true")
+
+
+def date_text(serial: str, from_1904: bool) -> str:
+    """A date cell's serial number (days) as a time, rounded to the second.
+
+    Numbers below one day are a time of day. What stands for no date stays as it is.
+    """
+    try:
+        seconds = round(float(serial) * 86400)
+        if 0 <= seconds < 86400:
+            return f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+        day = seconds // 86400
+        # The 1900 system counts a 29 February 1900, day 60, that never was.
+        if day < 0 or day == 60 and not from_1904:
+            return serial
+        start = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if day < 60 else 30)
+        return (start + timedelta(seconds=seconds)).isoformat(" ")
+    except (ValueError, OverflowError):
+        return serial
+
+
+def _cell_text(cell, strings: list[str], date_styles: set[int], from_1904: bool) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -71,6 +121,8 @@ def _cell_text(cell, strings: list[str]) -> str | None:
         return strings[int(v.text)]
     if kind == "b":
         return "True" if v.text == "1" else "False"
+    if kind in (None, "n") and int(cell.get("s", 0)) in date_styles:
+        return date_text(v.text, from_1904)
     return v.text
 
 
@@ -78,6 +130,7 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
     """``(sheet_name, [(seq, column, value), ...])`` of one workbook's sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         strings = _shared_strings(archive)
+        dates = _date_styles(archive), _counts_from_1904(archive)
         name, part = _sheet_part(archive, sheet)
         root = ElementTree.fromstring(archive.read(part))
     rows: list[tuple[int, dict[int, str]]] = []
@@ -86,7 +139,7 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
         for i, cell in enumerate(row.findall("m:c", _NS)):
             ref = cell.get("r")
             col = _column_index(_CELL_REF.match(ref).group(1)) if ref else i
-            text = _cell_text(cell, strings)
+            text = _cell_text(cell, strings, *dates)
             if text is not None:
                 cells[col] = text
         rows.append((int(row.get("r", len(rows) + 1)), cells))
@@ -104,31 +157,36 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
 
 
 def read_workbooks(spark: SparkSession, paths: str | list[str], sheet: str | None = None) -> DataFrame:
-    """Long cells of every workbook under ``paths`` plus one error row per bad file.
+    """``decode_workbooks`` of every workbook under ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return decode_workbooks(files, sheet)
+
+
+def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Long cells of every workbook in ``files(path, content)``.
 
-    Returns ``(path, home_id, sheet, seq, column, value, error)``.
+    Returns ``(path, home_id, sheet, seq, column, value, error)``, with one row for each
+    file that has no data cells (``seq`` null) or cannot be read (``error`` set).
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select("path", "content")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            records = []
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     name, cells = decode_workbook(bytes(content), sheet)
-                    records.extend((path, name, seq, col, value, None) for seq, col, value in cells)
+                    records = [(path, name, seq, col, value, None) for seq, col, value in cells or [(None, None, None)]]
                 except Exception as exc:
-                    records.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame.from_records(records, columns=["path", "sheet", "seq", "column", "value", "error"])
+                    records = [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+                yield pd.DataFrame.from_records(records, columns=["path", "sheet", "seq", "column", "value", "error"])
 
-    cells = files.mapInPandas(decode, CELL_SCHEMA)
+    cells = files.select("path", "content").mapInPandas(decode, CELL_SCHEMA)
     return cells.select("path", home_id_from("path").alias("home_id"), "sheet", "seq", "column", "value", "error")
 
 
 def file_report(cells: DataFrame) -> DataFrame:
     """Per file: home id, data rows, columns and the decoding error, if any."""
     return cells.groupBy("path", "home_id").agg(
-        F.max("seq").alias("n_rows"),
+        F.when(F.max("error").isNull(), F.coalesce(F.max("seq"), F.lit(0))).alias("n_rows"),
         F.count_distinct("column").alias("n_columns"),
         F.max("error").alias("error"),
     )
@@ -137,6 +195,6 @@ def file_report(cells: DataFrame) -> DataFrame:
 def wide_rows(cells: DataFrame, columns: list[str], rename: dict[str, str] | None = None) -> DataFrame:
     """Pivot landing cells back to one row per file and ``seq`` over known columns."""
     rename = rename or {}
-    good = cells.filter(F.col("error").isNull())
+    good = cells.filter(F.col("seq").isNotNull())
     wide = good.groupBy("path", "home_id", "seq").pivot("column", columns).agg(F.first("value"))
     return wide.select("path", "home_id", "seq", *[F.col(f"`{c}`").alias(rename.get(c, c)) for c in columns])

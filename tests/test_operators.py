@@ -285,7 +285,7 @@ def test_count_files_written_and_read_back(spark, tmp_path):
     assert {r["home_id"] for r in counts.collect()} == {"YH-00000001"}
 
 
-def _xlsx(path, shared, sheet_rows):
+def _xlsx(path, shared, sheet_rows, properties="", styles=None):
     import zipfile
 
     sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
@@ -293,13 +293,15 @@ def _xlsx(path, shared, sheet_rows):
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}>{properties}<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
             '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
         )
         z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+        if styles:
+            z.writestr("xl/styles.xml", f"<styleSheet {ns}>{styles}</styleSheet>")
         z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{rows}</sheetData></worksheet>")
 
 
@@ -324,6 +326,31 @@ def test_workbooks_decode_on_executors_and_bad_files_are_reported(spark, tmp_pat
     assert report["YH-00000008"]["error"].startswith("BadZipFile")
 
 
+def test_workbook_table_lands_date_cells_as_times(spark, tmp_path):
+    from homelens.plans.ingest import workbook_ingest
+
+    formats = ['0.00" days"', "[Red]yyyy\\-mm\\-dd", "General"]
+    styles = "<numFmts>" + "".join(f'<numFmt numFmtId="{164 + i}" formatCode="{f.replace(chr(34), "&quot;")}"/>' for i, f in enumerate(formats))
+    styles += "</numFmts><cellXfs>" + "".join(f'<xf numFmtId="{i}"/>' for i in (0, 22, 164, 165, 166)) + "</cellXfs>"
+    header = (1, '<c r="A1" t="s"><v>0</v></c>')
+    serials = [(2 + i, f'<c r="A{2 + i}" s="{i}"><v>45882.010416666664</v></c>') for i in range(5)]
+    serials += [(7, '<c r="A7" s="1"><v>59</v></c>'), (8, '<c r="A8" s="1"><v>61</v></c>'), (9, '<c r="A9" s="1" t="e"><v>#N/A</v></c>')]
+    _xlsx(tmp_path / "1900", ["fecha"], [header, *serials], styles=styles)
+    _xlsx(tmp_path / "1904", ["fecha"], [header, serials[1]], '<workbookPr date1904="1"/>', styles)
+    _xlsx(tmp_path / "header", ["fecha"], [header])
+    files = [(f"{name}_YH-00000001.xlsx", (tmp_path / name).read_bytes()) for name in ("1900", "1904", "header")]
+    # Made up for the test: a file that is no workbook.
+    files.append(("none.xlsx", b"no workbook"))
+    spark.createDataFrame(files, "path string, content binary").write.parquet(str(tmp_path / "workbook_files.parquet"))
+    report = {r.path[:4]: (r.n_rows, r.error is None) for r in workbook_ingest(spark, str(tmp_path), str(tmp_path / "landed")).collect()}
+    assert report == {"1900": (8, True), "1904": (1, True), "head": (0, True), "none": (None, False)}
+    landed = spark.read.parquet(str(tmp_path / "landed")).filter("seq is not null").orderBy("path", "seq")
+    number, time = "45882.010416666664", "2025-08-13 00:15:00"
+    assert [r.value for r in landed.collect()] == [
+        number, time, number, time, number, "1900-02-28 00:00:00", "1900-03-01 00:00:00", "#N/A", "2029-08-14 00:15:00",
+    ]
+
+
 def test_grid_can_keep_the_newest_day(spark):
     ev = _events(spark, [("H", 1, D(2024, 1, 1, 1), 1), ("H", 2, D(2024, 1, 3, 12), 2), ("H", 3, D(2024, 1, 3, 13), 2)])
     default = {(r["interval_start"].day, r["sensor_id"]): r["n"] for r in iv.interval_summary(ev).collect()}
