@@ -1,9 +1,9 @@
 """Exact duplicates by a tree merge of digest runs, in DataFrame operations only.
 
-Every input partition is one run of (digest, keeper, count) entries. In each round,
-``fan_in`` neighbouring runs exchange their entries by digest and merge: one entry per
-digest remains, with the identifier that stays and the number of rows behind it. After
-``rounds`` rounds one run is left. A text held by a third of all rows is reduced to one
+Every input partition is one run of (digest, keeper, count) entries. In each round, pairs
+of neighbouring runs exchange their entries by digest and merge: one entry per digest
+remains, with the identifier that stays and the number of rows behind it. Each round
+halves the number of runs, until one is left. A text held by a third of all rows is reduced to one
 entry per run before the first exchange, so no task ever receives its rows.
 
 The digest is SHA-256 of the normalised text together with its byte length, so equal
@@ -31,13 +31,12 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def merge_runs(entries: DataFrame, rounds: int, fan_in: int, keep_largest: bool) -> DataFrame:
-    """One entry per digest from (digest, n_bytes, keep_id, group_size, run) entries."""
+def merge_runs(entries: DataFrame, runs: int, keep_largest: bool) -> DataFrame:
+    """One entry per digest from (digest, n_bytes, keep_id, group_size, run) entries of ``runs`` runs."""
     choose = F.max if keep_largest else F.min
-    for level in range(rounds):
-        run = F.lit(0) if level == rounds - 1 else F.floor(F.col("run") / fan_in)
+    for _ in range(max(1, (runs - 1).bit_length())):
         entries = (
-            entries.withColumn("run", run.cast("int"))
+            entries.withColumn("run", F.shiftright("run", 1))
             .groupBy("digest", "n_bytes", "run")
             .agg(choose("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
         )
@@ -49,8 +48,6 @@ def exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep_largest: bool = False,
-    rounds: int = 2,
-    fan_in: int = 64,
 ) -> DataFrame:
     """Group equal texts (A-Z lowered) and choose the row of each group that stays.
 
@@ -74,7 +71,7 @@ def exact_duplicates(
         F.lit(1).cast("long").alias("group_size"),
         F.spark_partition_id().alias("run"),
     )
-    groups = merge_runs(entries, rounds, fan_in, keep_largest).select(
+    groups = merge_runs(entries, rows.rdd.getNumPartitions(), keep_largest).select(
         F.lower(F.hex("digest")).alias("text_sha256"), F.col("n_bytes"), "keep_id", "group_size"
     )
     return rows.join(groups, ["text_sha256", "n_bytes"]).select(

@@ -94,6 +94,14 @@ def test_equal_texts(documents, texts):
             assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_runs_merge_in_pairs(spark):
+    entries = spark.range(60).selectExpr("id % 7 digest", "1 n_bytes", "id keep_id", "1L group_size", "cast(id % 5 as int) run")
+    merged = exact_dedup.merge_runs(entries, 5, keep_largest=False)
+    assert sorted((r.digest, r.keep_id, r.group_size) for r in merged.collect()) == [(d, d, len(range(d, 60, 7))) for d in range(7)]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 3
+
+
 def test_repeated_passages(documents, texts):
     first: dict[tuple, int] = {}
     rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(documents, buckets=7).collect()}
