@@ -3,35 +3,53 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, tables_dir) and works on all
 documents the step before it kept; ``run`` writes every step's result once and reads it
 back, so a lost executor repeats at most one step.
+
+The first step gives each row a unique ``row_key``, by which the next two keep or drop rows:
+ids may be null or repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homelens.llm import exact_dedup, jaccard, packing, quality, substring_dedup
 from homelens.llm.queries import GOOD_QUALITY, labelled_for_training, vocabulary_file
 from homelens.session import scratch_path
 
 
+def by_id() -> Column:
+    """Orders rows by id, null ids last and equal ids by row key; no two rows are equal."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose quality score is below the threshold."""
+    """Drop documents whose quality score is below the threshold, and number the rows that stay."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality.train(labelled_for_training(docs, labels), length_column="n_chars")
     scored = quality.score_documents(docs, model, length_column="n_chars", score_column="quality_score")
-    return scored.filter(scored.quality_score >= GOOD_QUALITY).select(docs.columns)
+    return scored.filter(scored.quality_score >= GOOD_QUALITY).select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of equal texts keep the document with the smallest id."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of equal texts keep one row, that with the smallest id.
+
+    A row without an id stays only if no equal text has one; of rows with equal ids and
+    texts one stays.
+    """
+    rows = exact_dedup.exact_duplicates(docs.select(by_id().alias("place"), "text"), id_column="place")
+    return docs.join(rows.filter("kept").select("place.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of similar texts keep the document with the smallest id."""
-    kept = jaccard.similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of similar texts keep one row, that with the smallest id.
+
+    A row without an id stays only if no text of its group has one; of rows with equal ids
+    in a group one stays.
+    """
+    groups = jaccard.similar_documents(docs, id_column="row_key").select("row_key", "component_id")
+    first = docs.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(F.min(by_id()).alias("place"))
+    return docs.join(first.select("place.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

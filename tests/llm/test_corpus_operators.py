@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from homelens.llm import (
     embedding_dedup,
     exact_dedup,
@@ -94,6 +95,16 @@ def test_equal_texts(documents, texts):
             assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_pipeline_keeps_one_row_whatever_its_id(spark):
+    long = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, "alone"), (5, "twice"), (5, "twice"), (None, "both"), (9, "both"), (8, long + " end"), (3, long), (None, long + " x")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, row_key long")
+    equal = corpus_pipeline.drop_equal_texts(spark, docs, "")
+    assert sorted(r.row_key for r in equal.collect() if r.row_key not in (1, 2)) == [0, 4, 5, 6, 7] and equal.count() == 6
+    similar = corpus_pipeline.drop_similar_texts(spark, docs, "")
+    assert sorted(r.row_key for r in similar.collect()) == [0, 1, 4, 6]
+
+
 def test_runs_merge_in_pairs(spark):
     entries = spark.range(60).selectExpr("id % 7 digest", "1 n_bytes", "id keep_id", "1L group_size", "cast(id % 5 as int) run")
     merged = exact_dedup.merge_runs(entries, 5, keep_largest=False)
