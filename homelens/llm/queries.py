@@ -11,13 +11,16 @@ from homelens.llm import (
     embedding_dedup,
     exact_dedup,
     jaccard,
+    lexical_search,
     line_dedup,
+    mixing,
     packing,
     piece_encoding,
     pseudo_likelihood,
     quality,
     sharding,
     substring_dedup,
+    whitening,
 )
 
 SHARDS = 40
@@ -103,3 +106,37 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_documents(documents, model, length_column="n_chars").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's eight leading principal components, scaled to variance one, a row each.
+
+    ``deviation`` is null where it does not fit 64 bits, which takes billions of rows.
+    """
+    whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return whitened.select(
+        "vec_id",
+        "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "identity_error",
+        "explained",
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words that a mix of all sources takes from it."""
+    return mixing.mix_documents(_table(spark, tables_dir, "documents")).drop("copies")
