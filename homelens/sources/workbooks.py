@@ -11,6 +11,9 @@ hold serial numbers that only their style tells from other numbers; they become
 cells yields a single row without a cell, and one that cannot be decoded a single row
 with ``error`` set, so every file is reported and none fails the load. Parallelism is one
 task per file batch; no file passes through the driver.
+
+:func:`decode_sheet_rows` keeps what kind a cell is instead: one record per sheet row, whose
+cells carry their text, their number and the time that number stands for.
 """
 
 from __future__ import annotations
@@ -19,21 +22,35 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
+from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.functions.ids import home_id_from
+from homelens.functions.timeparse import full_timestamp
 
 CELL_SCHEMA = "path string, sheet string, seq bigint, column string, value string, error string"
 
+ROW_SCHEMA = (
+    "path string, row_no long, cells array<struct<column: string, text: string, number: double, time: timestamp_ntz>>, "
+    "status string, error string"
+)
+
+# What became of a file.
+LOADED, HEADER_ONLY, UNREADABLE = "loaded", "header only", "unreadable"
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 # Number formats that every workbook knows without defining them and that show dates or times.
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -48,11 +65,23 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
+def _string(item: ElementTree.Element) -> str:
+    """The text of a shared or inline string, plain or in formatted runs, without phonetic hints.
+
+    Characters that XML cannot hold are written as ``_xHHHH_``.
+    """
+    text = "".join(t.text or "" for t in item.findall("m:t", _NS) + item.findall("m:r/m:t", _NS))
+    if "_x" not in text:
+        return text
+    unescaped = _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+    return unescaped.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in archive.namelist():
         return []
     root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_string(si) for si in root.findall("m:si", _NS)]
 
 
 def _sheet_part(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
@@ -110,52 +139,118 @@ def date_text(serial: str, from_1904: bool) -> str:
         return serial
 
 
-def _cell_text(cell, strings: list[str], date_styles: set[int], from_1904: bool) -> str | None:
-    kind = cell.get("t")
+class Cell(NamedTuple):
+    """A cell that is not empty: its text, its style and whether it holds a number."""
+
+    text: str
+    style: int
+    numeric: bool
+
+
+def _cell(element: ElementTree.Element, strings: list[str]) -> Cell | None:
+    kind = element.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-    v = cell.find("m:v", _NS)
+        return Cell(_string(element.find("m:is", _NS)), 0, False)
+    v = element.find("m:v", _NS)
     if v is None or v.text is None:
         return None
     if kind == "s":
-        return strings[int(v.text)]
+        return Cell(strings[int(v.text)], 0, False)
     if kind == "b":
-        return "True" if v.text == "1" else "False"
-    if kind in (None, "n") and int(cell.get("s", 0)) in date_styles:
-        return date_text(v.text, from_1904)
-    return v.text
+        return Cell("True" if v.text == "1" else "False", 0, False)
+    return Cell(v.text, int(element.get("s", 0)), kind == "n")
+
+
+def _sheet_rows(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """``(row number, {column index: cell})`` of a sheet's rows, read one at a time."""
+    strings = _shared_strings(archive)
+    last, data = 0, None
+    with archive.open(part) as sheet:
+        for event, element in ElementTree.iterparse(sheet, ("start", "end")):
+            if event == "start":
+                if element.tag == f"{{{_NS['m']}}}sheetData":
+                    data = element
+            elif element.tag == f"{{{_NS['m']}}}row":
+                cells: dict[int, Cell] = {}
+                column = -1
+                for c in element.findall("m:c", _NS):
+                    ref = c.get("r")
+                    column = _column_index(_CELL_REF.match(ref).group(1)) if ref else column + 1
+                    cell = _cell(c, strings)
+                    if cell is not None:
+                        cells[column] = cell
+                last = int(element.get("r", last + 1))
+                yield last, cells
+                data.clear()
 
 
 def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list[tuple[int, str, str]]]:
     """``(sheet_name, [(seq, column, value), ...])`` of one workbook's sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        strings = _shared_strings(archive)
-        dates = _date_styles(archive), _counts_from_1904(archive)
+        date_styles, from_1904 = _date_styles(archive), _counts_from_1904(archive)
         name, part = _sheet_part(archive, sheet)
-        root = ElementTree.fromstring(archive.read(part))
-    rows: list[tuple[int, dict[int, str]]] = []
-    for row in root.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str] = {}
-        for i, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else i
-            text = _cell_text(cell, strings, *dates)
-            if text is not None:
-                cells[col] = text
-        rows.append((int(row.get("r", len(rows) + 1)), cells))
+        rows = sorted(_sheet_rows(archive, part), key=lambda row: row[0])
     if not rows:
         return name, []
-    rows.sort(key=lambda r: r[0])
-    header_cells = rows[0][1]
     width = max([max(c.keys(), default=-1) for _, c in rows] + [-1]) + 1
-    header = [header_cells.get(i) or f"Unnamed: {i}" for i in range(width)]
+    header = [rows[0][1][i].text if i in rows[0][1] else f"Unnamed: {i}" for i in range(width)]
     out = []
     for seq, (_, cells) in enumerate(rows[1:], start=1):
-        for col, text in cells.items():
-            out.append((seq, header[col], text))
+        for col, cell in cells.items():
+            is_date = cell.numeric and cell.style in date_styles
+            out.append((seq, header[col], date_text(cell.text, from_1904) if is_date else cell.text))
     return name, out
 
 
+def serial_times(serials: np.ndarray, from_1904: bool) -> np.ndarray:
+    """The instants that numbers of days stand for, rounded to the second; NaT for none."""
+    with np.errstate(invalid="ignore"):
+        seconds = np.rint(serials * 86400)
+        valid = (seconds >= (0 if from_1904 else 86400)) & (seconds < 2958466 * 86400)
+        if not from_1904:
+            # The 1900 system counts a 29 February 1900, day 60, that never was.
+            valid &= (seconds < 60 * 86400) | (seconds >= 61 * 86400)
+            seconds = np.where(seconds < 60 * 86400, seconds + 86400, seconds)
+    start = np.datetime64("1904-01-01" if from_1904 else "1899-12-30", "us")
+    times = start + np.where(valid, seconds, 0).astype("timedelta64[s]")
+    return np.where(valid, times, np.datetime64("NaT"))
+
+
+def _number(cell: Cell | None) -> float | None:
+    return float(cell.text) if cell is not None and cell.numeric else None
+
+
+def sheet_records(content: bytes, sheet: str, required: Sequence[str], block_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Blocks of ``(row_no, cells)`` of the rows below the header that have any cell.
+
+    Each row lists all columns with a header, empty cells too.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        from_1904 = _counts_from_1904(archive)
+        rows = _sheet_rows(archive, _sheet_part(archive, sheet)[1])
+        first, header_cells = next(rows, (1, {}))
+        header = {i: c.text for i, c in header_cells.items() if c.text} if first == 1 else {}
+        missing = [name for name in required if name not in header.values()]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)}")
+        names = pa.array(header.values(), pa.string())
+        filled = (row for row in rows if row[1])
+        while block := list(islice(filled, block_rows)):
+            cells = [row.get(i) for _, row in block for i in header]
+            numbers = pa.array([_number(c) for c in cells], pa.float64())
+            fields = {
+                "column": names.take(pa.array(np.tile(np.arange(len(header)), len(block)))),
+                "text": pa.array([c and c.text for c in cells], pa.string()),
+                "number": numbers,
+                "time": pa.array(serial_times(numbers.to_numpy(zero_copy_only=False), from_1904), pa.timestamp("us")),
+            }
+            offsets = pa.array(np.arange(len(block) + 1, dtype=np.int32) * len(header))
+            structs = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in block], pa.int64()), pa.ListArray.from_arrays(offsets, structs)], names=["row_no", "cells"]
+            )
+
+
 def read_workbooks(spark: SparkSession, paths: str | list[str], sheet: str | None = None) -> DataFrame:
     """``decode_workbooks`` of every workbook under ``paths``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
@@ -183,6 +278,53 @@ def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     return cells.select("path", home_id_from("path").alias("home_id"), "sheet", "seq", "column", "value", "error")
 
 
+def decode_sheet_rows(files: DataFrame, sheet: str, required: Sequence[str]) -> DataFrame:
+    """Typed rows of one sheet of every workbook in ``files(path, content)``, and each file's outcome.
+
+    Returns ``(path, row_no, cells, status, error)``. Records with a ``row_no`` (the sheet's
+    own row number, the header being row 1) hold a row's cells under all columns with a
+    header: ``text`` as stored, ``number`` for numeric cells only, and ``time``, the instant
+    that number stands for in the workbook's date system. One more record per file has its
+    ``status``: loaded, header only, or unreadable with the ``error``. Files without the sheet
+    or without the ``required`` columns in its first row count as unreadable and give no rows.
+    """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def records(rows: int, path: str, row_no=None, cells=None, status=None, error=None) -> pa.RecordBatch:
+            given = [pa.array([v] * rows, pa.string()) for v in (path, status, error)]
+            nothing = pa.nulls(rows, cells_type) if cells is None else cells
+            return pa.RecordBatch.from_arrays(
+                [given[0], pa.nulls(rows, pa.int64()) if row_no is None else row_no, nothing, *given[1:]],
+                names=["path", "row_no", "cells", "status", "error"],
+            )
+
+        cell = {"column": pa.string(), "text": pa.string(), "number": pa.float64(), "time": pa.timestamp("us")}
+        cells_type = pa.list_(pa.struct(list(cell.items())))
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                try:
+                    # All blocks first: a file that breaks off gives no rows at all.
+                    blocks = list(sheet_records(content.as_py(), sheet, required))
+                except Exception as exc:
+                    yield records(1, path, status=UNREADABLE, error=f"{type(exc).__name__}: {exc}")
+                    continue
+                for block in blocks:
+                    yield records(block.num_rows, path, block["row_no"], block["cells"].cast(cells_type))
+                yield records(1, path, status=LOADED if blocks else HEADER_ONLY)
+
+    return files.select("path", "content").mapInArrow(decode, ROW_SCHEMA)
+
+
+def cell_of(column: str, cells: Column | str = "cells") -> Column:
+    """The cell under a header (null without one) in records of :func:`decode_sheet_rows`."""
+    return F.get(F.filter(cells, lambda c: c["column"] == column), F.lit(0))
+
+
+def cell_time(cell: Column) -> Column:
+    """The time a cell gives: a number by the date system, a text strictly as ``yyyy-MM-dd HH:mm:ss``."""
+    return F.when(cell["number"].isNotNull(), cell["time"]).otherwise(full_timestamp(cell["text"]))
+
+
 def file_report(cells: DataFrame) -> DataFrame:
     """Per file: home id, data rows, columns and the decoding error, if any."""
     return cells.groupBy("path", "home_id").agg(
