@@ -57,6 +57,19 @@ def dedup_readings(good: DataFrame) -> DataFrame:
     return good.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def daily_household_power(wide: DataFrame) -> DataFrame:
+    """Per home and date: number of readings, and mean and peak of the logger's household total.
+
+    Of readings of one instant only the first in source order counts; NaN is no value.
+    """
+    total = F.nanvl("consumo_total", F.lit(None).cast("double"))
+    readings = wide.select("home_id", "seq", reading_timestamp("fecha").alias("ts"), total.alias("watts")).filter("ts IS NOT NULL")
+    first = readings.groupBy("home_id", "ts").agg(F.min_by(F.struct("watts"), "seq").alias("first"))
+    return first.groupBy("home_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n_readings"), F.avg("first.watts").alias("mean_watts"), F.max("first.watts").alias("peak_watts")
+    )
+
+
 def with_positions(readings: DataFrame, col: str = "pos") -> DataFrame:
     """1-based position by ``seq`` within each home."""
     return rank_within(readings, ["home_id"], [F.col("seq").asc()], seq_bucket("seq"), rank_col=col)

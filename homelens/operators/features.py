@@ -64,3 +64,25 @@ def day_tensors(z_rows: DataFrame, key: str = "home_id") -> DataFrame:
             F.sort_array(F.collect_list(F.struct("interval_start", "step")), asc=False), lambda s: s["step"]
         ).alias("x")
     )
+
+
+def standardized_steps(steps: DataFrame, key: str) -> DataFrame:
+    """Replace each step's ``counts`` by ``features``: its clock and counts by sensor id, z-scored per series.
+
+    All steps of a series must count the same sensors; a missing count is 0. Means and deviations are sums over all steps of a series,
+    so no series is gathered in one task.
+    """
+    sensors = F.array_sort(F.map_keys("counts"))
+    values = F.concat(
+        F.array(seconds_since_midnight("interval_start").cast("double")),
+        F.transform(sensors, lambda s: F.coalesce(F.col("counts")[s], F.lit(0)).cast("double")),
+    )
+    raw = steps.withColumn("features", values).drop("counts")
+    stats = (
+        raw.select(key, F.posexplode("features").alias("feature", "value"))
+        .groupBy(key, "feature")
+        .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"))
+        .groupBy(key)
+        .agg(F.array_sort(F.collect_list(F.struct("feature", "mean", "sd"))).alias("_stats"))
+    )
+    return raw.join(stats, key).withColumn("features", F.zip_with("features", "_stats", lambda v, s: _z(v, s["mean"], s["sd"]))).drop("_stats")

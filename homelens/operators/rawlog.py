@@ -9,6 +9,8 @@ dataset catalog. Rows that already hold a full timestamp keep it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from homelens.functions.timeparse import clock_seconds, full_timestamp, whole_nu
 from homelens.operators.ordering import count_rises, seq_bucket
 
 
-def classify_rows(raw: DataFrame) -> DataFrame:
-    """Adds ``clock_sec``, ``full_ts`` and ``sensor_id`` parsed from the text columns."""
+def classify_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``clock_sec``, ``full_ts`` and ``sensor_id`` parsed from the text columns, next to those in ``keep``."""
     return raw.select(
         "home_id",
         "seq",
@@ -27,6 +29,7 @@ def classify_rows(raw: DataFrame) -> DataFrame:
         clock_seconds("event_time").alias("clock_sec"),
         full_timestamp("event_time").alias("full_ts"),
         whole_number("event_id").alias("sensor_id"),
+        *keep,
     )
 
 
@@ -49,8 +52,12 @@ def log_anchors(catalog: DataFrame) -> DataFrame:
 
 def date_log(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give every usable row a full timestamp: ``(home_id, seq, ts, sensor_id, event_time)``."""
-    classified = classify_rows(raw)
-    anchors = log_anchors(catalog)
+    return date_rows(raw, log_anchors(catalog))
+
+
+def date_rows(raw: DataFrame, anchors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`date_log` for logs whose newest days are in ``anchors(home_id, anchor)``, with the columns ``keep``."""
+    classified = classify_rows(raw, keep)
     segments = day_segments(classified).join(anchors, "home_id", "left")
     rebuilt = F.timestamp_add(
         "SECOND",
@@ -58,11 +65,11 @@ def date_log(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.date_sub(F.col("anchor"), F.col("day_index")).cast("timestamp_ntz"),
     )
     clock_rows = segments.filter(F.col("anchor").isNotNull()).select(
-        "home_id", "seq", rebuilt.alias("ts"), "sensor_id", "event_time"
+        "home_id", "seq", rebuilt.alias("ts"), "sensor_id", "event_time", *keep
     )
     full_rows = classified.filter(
         F.col("clock_sec").isNull() & F.col("full_ts").isNotNull() & F.col("sensor_id").isNotNull()
-    ).select("home_id", "seq", F.col("full_ts").alias("ts"), "sensor_id", "event_time")
+    ).select("home_id", "seq", F.col("full_ts").alias("ts"), "sensor_id", "event_time", *keep)
     return clock_rows.unionByName(full_rows)
 
 

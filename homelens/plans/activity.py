@@ -8,9 +8,12 @@ the job also writes a table).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homelens.operators import activity as act
+from homelens.operators import consumption as co
 from homelens.operators import events as ev
+from homelens.operators import silences as si
 from homelens.session import scratch_path
 from homelens.sources.tables import read_table
 from homelens.sources.writers import write_and_read
@@ -94,3 +97,18 @@ def activity_level_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable events ranked newest first within each home."""
     return ev.events_newest_first(_raw(spark, tables_dir))
+
+
+def daily_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each home's longest stretch without resident activity per day, days without any included."""
+    return si.daily_silences(ev.clean_events(_raw(spark, tables_dir)))
+
+
+def home_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resident activity and household power of every home and day, side by side.
+
+    Days with only one of the two stay, the other's columns being null (``n_readings`` 0).
+    """
+    levels = activity_report(spark, tables_dir, write=False).select("home_id", "day", "activity", "level")
+    power = co.daily_household_power(read_table(spark, tables_dir, "power_readings"))
+    return levels.join(power, ["home_id", "day"], "full").withColumn("n_readings", F.coalesce("n_readings", F.lit(0)))

@@ -115,3 +115,10 @@ def interval_count_export(
         lines = materialize(lines)
         write_count_files(lines, output_path or scratch_path(spark, "count-files"))
     return lines
+
+
+def anomaly_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensors behind each home's unusual days, by how far their counts are from the usual day."""
+    rows = materialize(iv.bucket_rows(grid_events(spark, tables_dir)))
+    scores = an.baseline_scores(fe.standardize(fe.feature_rows(rows)))
+    return an.anomaly_drivers(rows, scores)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homelens.operators import intervals as iv
 from homelens.operators import rawlog as rl
-from homelens.session import scratch_path
+from homelens.session import materialize, scratch_path
+from homelens.sources.event_csv import changed_rows, read_event_csv, write_event_csv
 from homelens.sources.tables import read_table
 from homelens.sources.writers import append_new, write_and_read
 
@@ -65,3 +67,37 @@ def raw_log_interval_summary(
     if not write:
         return counts
     return write_and_read(counts, output_path or scratch_path(spark, "raw-log-interval-counts"), ["home_id"])
+
+
+def dated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated rows of ``raw_logs`` and ``clock_logs`` with their texts; ``log`` names the table."""
+    raw, catalog = _inputs(spark, tables_dir)
+    clock = read_table(spark, tables_dir, "clock_logs")
+    newest = clock.groupBy("home_id").agg(F.max("as_of").alias("anchor"))
+    return (
+        rl.date_rows(raw, rl.log_anchors(catalog), ["marquee_text"])
+        .withColumn("log", F.lit("raw_logs"))
+        .unionByName(rl.date_rows(clock, newest, ["marquee_text"]).withColumn("log", F.lit("clock_logs")))
+        .select("log", "home_id", "seq", "ts", "sensor_id", "event_time", "marquee_text")
+    )
+
+
+def dated_event_csv_roundtrip(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Export every home's dated log as CSV files and return the log as read back from them.
+
+    The files (in a folder per log and home, below the given path or a fresh folder of the
+    checkpoint root) carry the column names of the original event exports, with the dated
+    time as ``full-date``. The rows read back are compared with those written, in both
+    directions; any difference is an error.
+    """
+    dated = materialize(dated_logs(spark, tables_dir))
+    path = output_path or scratch_path(spark, "dated-log-csv")
+    names = {"ts": "full-date", "sensor_id": "event-id", "event_time": "event-time", "marquee_text": "marquee-text"}
+    exported = dated.withColumn("ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"))
+    write_event_csv(exported.withColumnsRenamed(names), path, ("log", "home_id"))
+    back = read_event_csv(spark, path).withColumnsRenamed({new: old for old, new in names.items()})
+    returned = materialize(back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in dated.schema.fields]))
+    changed = changed_rows(dated, returned).limit(3).collect()
+    if changed:
+        raise ValueError(f"the CSV files under {path} do not hold the log as written, for example: {changed}")
+    return returned

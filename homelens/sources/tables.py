@@ -8,6 +8,7 @@ LANDING_TABLES = (
     "activity_events",
     "power_readings",
     "raw_logs",
+    "clock_logs",
     "count_file_lines",
     "dataset_catalog",
     "sensor_codes",

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from homelens.sources.tables import LANDING_TABLES, table_path
@@ -24,6 +25,8 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None

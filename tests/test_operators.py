@@ -19,7 +19,7 @@ from homelens.operators import features as fe
 from homelens.operators import intervals as iv
 from homelens.operators import ordering
 from homelens.operators import rawlog as rl
-from homelens.sources.count_files import day_sequences, flatten_sequences, parse_count_lines
+from homelens.sources.count_files import count_steps, day_sequences, flatten_sequences, parse_count_lines
 
 D = dt.datetime
 
@@ -240,7 +240,7 @@ def test_count_files_bind_their_own_headers(spark):
     assert got == [("a/YH-00000001.csv", "YH-00000001", 3, 2), ("a/YH-00000001.csv", "YH-00000001", 7, 1),
                    ("b.csv", None, 3, 4), ("b.csv", None, 9, 0)]
     assert [r["line_no"] for r in quarantine.collect()] == [3]
-    back = flatten_sequences(day_sequences(counts))
+    back = flatten_sequences(day_sequences(count_steps(lines)[0]))
     assert sorted(tuple(r) for r in back.select("path", "sensor_id", "n").collect()) == sorted(
         (p, s, n) for p, _, s, n in got
     )
