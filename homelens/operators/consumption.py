@@ -156,24 +156,15 @@ def approx_quantiles(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
 def filled_long(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
     """``(home_id, sensor, pos, ts, raw, watts)``: each reading's own value and the gap fill.
 
-    A home usually fills only some sensor columns. Series that hold no value at all
-    stay null whatever the fill does, so only series with a value go through the
-    ordered windows; the empty ones are passed along unchanged.
+    Gaps are filled on the wide rows, all sensors at once; only the result has one row for
+    each sensor.
     """
-    positioned = with_positions(readings)
-    cols = sensor_columns(positioned, sensors)
-    present = (
-        positioned.groupBy("home_id")
-        .agg(*[F.count(c).alias(c) for c in cols])
-        .unpivot("home_id", cols, "sensor", "_n")
-        .filter(F.col("_n") > 0)
-        .select("home_id", "sensor")
+    cols = sensor_columns(readings, sensors)
+    filled = fill_linear(with_positions(readings), ["home_id"], "pos", cols, prefix="filled_")
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("sensor"), F.col(c).alias("raw"), F.col(f"filled_{c}").alias("watts")) for c in cols]
     )
-    long = unpivot_readings(positioned, ["home_id", "pos", "ts"], sensors).withColumnRenamed("watts", "raw")
-    active = long.join(present, ["home_id", "sensor"], "left_semi")
-    idle = long.join(present, ["home_id", "sensor"], "left_anti").withColumn("watts", F.lit(None).cast("double"))
-    filled = fill_linear(active, ["home_id", "sensor"], "pos", "raw", out_col="watts")
-    return filled.unionByName(idle)
+    return filled.select("home_id", "pos", "ts", F.inline(cells)).select("home_id", "sensor", "pos", "ts", "raw", "watts")
 
 
 def interpolated_series(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) -> DataFrame:
@@ -201,7 +192,7 @@ def report_from_series(series: DataFrame, known: Sequence[str] = KNOWN_SENSORS)
     return sums.join(box, ["home_id", "sensor"], "left").withColumn("peak_power", F.max("peak").over(per_home))
 
 
-def box_stats(series: DataFrame, value_buckets: int = 64) -> DataFrame:
+def box_stats(series: DataFrame, value_buckets: int = 1024, range_values: int = 1 << 16) -> DataFrame:
     """Box-plot statistics per home and sensor over the non-null values.
 
     Quantile ``p`` is the value at zero-based position ``n p - 0.5``, linearly
@@ -209,18 +200,24 @@ def box_stats(series: DataFrame, value_buckets: int = 64) -> DataFrame:
     within 1.5 IQR of the quartiles.
 
     Values are folded into a ``(value, count)`` histogram first. Ranks come from a
-    running count that is split into value ranges cut at approximate quantiles of
-    each series, so even a series with very many distinct values is ordered in many
-    tasks; the quantiles and whiskers are then plain grouped aggregates.
+    running count that is split into value ranges of about ``range_values`` distinct values
+    (at most ``value_buckets`` ranges), cut at approximate quantiles of each series, so
+    even a series with very many distinct values is ordered in many tasks; the quantiles and whiskers are then plain grouped aggregates.
     """
     keys = ["home_id", "sensor"]
     hist = materialize(
         series.filter(F.col("watts").isNotNull()).groupBy(*keys, "watts").agg(F.count(F.lit(1)).alias("c"))
     )
-    probs = F.array(*[F.lit(i / value_buckets) for i in range(1, value_buckets)])
-    cuts = hist.groupBy(*keys).agg(
-        F.percentile_approx("watts", probs, 1000).alias("_cuts"), F.sum("c").alias("n")
-    )
+    cuts = hist.groupBy(*keys).agg(F.count("*").alias("_values"), F.sum("c").alias("n"))
+    if value_buckets > 1 and not cuts.filter(F.col("_values") > range_values).isEmpty():
+        probs = F.array(*[F.lit(i / value_buckets) for i in range(1, value_buckets)])
+        fine = hist.groupBy(*keys).agg(F.percentile_approx("watts", probs, 10 * value_buckets).alias("_cuts"))
+        # Of the fine cuts, every so many that a range holds about range_values values.
+        step = F.greatest(F.floor(F.lit(value_buckets * range_values) / F.col("_values")), F.lit(1))
+        cuts = cuts.join(fine, keys).withColumn("_cuts", F.filter("_cuts", lambda _, i: (i + 1) % step == 0))
+    else:
+        cuts = cuts.withColumn("_cuts", F.array().cast("array<double>"))
+    cuts = cuts.drop("_values")
     ranged = hist.join(cuts, keys).withColumn("_bucket", F.size(F.filter("_cuts", lambda x: x < F.col("watts"))))
     inner = Window.partitionBy(*keys, "_bucket").orderBy("watts").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local", F.sum("c").over(inner))

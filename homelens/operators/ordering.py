@@ -145,46 +145,52 @@ def fill_linear(
     df: DataFrame,
     keys: Sequence[str],
     pos_col: str,
-    value_col: str,
+    value_cols: str | Sequence[str],
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    out_col: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
-    """Linear interpolation of nulls by row position within ``keys``.
+    """Linear interpolation of nulls by row position within ``keys``, for one or many columns.
 
     A null between known values ``(p, vp)`` and ``(q, vq)`` becomes
     ``vp + (vq - vp) * (i - p) / (q - p)``; nulls after the last known value take it;
-    nulls before the first stay null. Timestamps play no part.
+    nulls before the first stay null. Timestamps play no part. Filled columns replace their
+    source, or are added under its name with a ``prefix``. All columns share one exchange of
+    the rows.
     """
     keys = list(keys)
-    out_col = out_col or value_col
-    known = F.when(F.col(value_col).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))
-    b = df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_rows))).withColumn("_known", known)
-    fwd = Window.partitionBy(*keys, "_bucket").orderBy(F.col(pos_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(*keys, "_bucket").orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    b = materialize(
-        b.withColumn("_prev_in", F.last("_known", ignorenulls=True).over(fwd)).withColumn(
-            "_next_in", F.last("_known", ignorenulls=True).over(bwd)
-        )
-    )
+    columns = [value_cols] if isinstance(value_cols, str) else list(value_cols)
+    b = materialize(df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_rows))))
+
+    def known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(c).alias("v")))
+
+    # The last known value before a bucket and the first one after it, for each column.
     up = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
     down = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        b.groupBy(*keys, "_bucket")
-        .agg(F.max("_known").alias("_last_known"), F.min("_known").alias("_first_known"))
-        .withColumn("_prev_carry", F.last("_last_known", ignorenulls=True).over(up))
-        .withColumn("_next_carry", F.last("_first_known", ignorenulls=True).over(down))
-        .select(*keys, "_bucket", "_prev_carry", "_next_carry")
+    edges = b.groupBy(*keys, "_bucket").agg(
+        *[F.max(known(c)).alias(f"_last_{c}") for c in columns], *[F.min(known(c)).alias(f"_first_{c}") for c in columns]
     )
-    prev = F.coalesce("_prev_in", "_prev_carry")
-    nxt = F.coalesce("_next_in", "_next_carry")
-    interpolated = prev["v"] + (nxt["v"] - prev["v"]) * (F.col(pos_col) - prev["p"]) / (nxt["p"] - prev["p"])
-    filled = (
-        F.when(F.col(value_col).isNotNull(), F.col(value_col))
-        .when(prev.isNotNull() & nxt.isNotNull(), interpolated)
-        .when(prev.isNotNull(), prev["v"])
+    carried = edges.select(
+        *keys,
+        "_bucket",
+        *[F.last(f"_last_{c}", ignorenulls=True).over(up).alias(f"_before_{c}") for c in columns],
+        *[F.last(f"_first_{c}", ignorenulls=True).over(down).alias(f"_after_{c}") for c in columns],
     )
-    return (
-        b.join(carried, [*keys, "_bucket"])
-        .withColumn(out_col, filled)
-        .drop("_bucket", "_known", "_prev_in", "_next_in", "_prev_carry", "_next_carry")
+    # Looking ahead is a running value in descending order: a frame that ends at the last row
+    # would be evaluated anew for every row.
+    within = Window.partitionBy(*keys, "_bucket")
+    forward = within.orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    backward = within.orderBy(F.col(pos_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    near = b.select(
+        "*",
+        *[F.last(known(c), ignorenulls=True).over(backward).alias(f"_prev_{c}") for c in columns],
+        *[F.last(known(c), ignorenulls=True).over(forward).alias(f"_next_{c}") for c in columns],
     )
+
+    def filled(c: str) -> Column:
+        prev, nxt = F.coalesce(f"_prev_{c}", f"_before_{c}"), F.coalesce(f"_next_{c}", f"_after_{c}")
+        between = prev["v"] + (nxt["v"] - prev["v"]) * (F.col(pos_col) - prev["p"]) / (nxt["p"] - prev["p"])
+        return F.when(F.col(c).isNotNull(), F.col(c)).when(prev.isNotNull() & nxt.isNotNull(), between).when(prev.isNotNull(), prev["v"])
+
+    kept = [c for c in df.columns if prefix or c not in columns]
+    return near.join(carried, [*keys, "_bucket"]).select(*kept, *[filled(c).alias(prefix + c) for c in columns])

@@ -83,6 +83,10 @@ def test_linear_fill_by_position(spark, bucket_rows):
     df = spark.createDataFrame([("H", "s", i + 1, v) for i, v in enumerate(values)], "home_id string, sensor string, pos long, watts double")
     out = ordering.fill_linear(df, ["home_id", "sensor"], "pos", "watts", bucket_rows=bucket_rows)
     assert [r["watts"] for r in out.orderBy("pos").collect()] == [None, 10.0, 20.0, 30.0, 40.0, 40.0]
+    both = ordering.fill_linear(df.withColumn("other", -F.col("watts")), ["home_id"], "pos", ["watts", "other"], bucket_rows, "filled_")
+    assert [(r["watts"], r["filled_watts"], r["filled_other"]) for r in both.orderBy("pos").collect()] == [
+        (raw, fill, fill and -fill) for raw, fill in zip(values, [None, 10.0, 20.0, 30.0, 40.0, 40.0])
+    ]
 
 
 def test_box_statistics_follow_the_n_p_minus_half_rule(spark):
@@ -390,8 +394,8 @@ def test_box_statistics_split_into_value_ranges_match_a_plain_computation(spark)
     rng = random.Random(4)
     values = [round(rng.gauss(100, 15), 1) for _ in range(400)] + [5.0] * 7 + [900.0, 950.0]
     df = spark.createDataFrame([("H", "s", x) for x in values], "home_id string, sensor string, watts double")
-    for buckets in (2, 5, 64):
-        r = co.box_stats(df, value_buckets=buckets).collect()[0]
+    for buckets, range_values in ((2, 1), (5, 1), (64, 1), (64, 20), (64, 1000)):
+        r = co.box_stats(df, value_buckets=buckets, range_values=range_values).collect()[0]
         got = (r["n"], r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"], r["n_outliers"])
         expected = _plain_box(values)
         assert got[0] == expected[0] and got[-1] == expected[-1]
