@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from homelens.llm import (
@@ -238,27 +239,31 @@ def test_words_tokenise_like_whole_texts():
         assert ids[a:b].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_best_pieces_and_round_trip(spark):
+def test_fewest_pieces_and_round_trip_whatever_the_chunk(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = piece_encoding.pieces_of(path)
+    library = SentencePieceProcessor(model_file=path)
 
-    def best_score(text: str) -> float:
-        best = [0.0] + [-np.inf] * len(text)
-        for stop in range(1, len(text) + 1):
-            for start in range(stop):
-                score = pieces.scores.get(text[start:stop], pieces.unknown if stop == start + 1 else -np.inf)
-                best[stop] = max(best[stop], best[start] + score)
+    def fewest(data: bytes) -> int:
+        best = [0] + [len(data)] * len(data)
+        for stop in range(1, len(data) + 1):
+            best[stop] = min(best[start] + 1 for start in range(stop) if stop == start + 1 or data[start:stop] in pieces.ids)
         return best[-1]
 
-    score = {i: pieces.scores[t] for t, i in pieces.ids.items()}
-    texts = {0: None, 1: "", 2: " the  cat", 3: "withoutanyspace" * 9, 4: "a b " * 60, 5: "日本 étre\n\tx"}
-    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    for chunk in (1 << 16, 20):
+    texts = [None, "", " the  cat", "withoutanyspace" * 9, "a b " * 60, "日本 étre\n\tx", "a" * 400, "  " * 90 + "end ", "x▁y\x00\U0001f600"]
+    texts += ["日本語の長い文章です。" * 12, "word " * 30 + "ababab" * 40 + " last"]
+    frame = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)] + [(4, texts[4], "own")], "doc_id long, text string, token_ids string")
+    runs = []
+    for chunk in (1 << 16, 70, pieces.longest):
         encoded = piece_encoding.encode_documents(frame, path, chunk=chunk)
-        rows = {r.doc_id: r for r in piece_encoding.decode_documents(encoded, path).collect()}
-        assert {i: r.text for i, r in rows.items()} == {i: t or "" for i, t in texts.items()}
-        for i in (2, 3, 4):
-            assert sum(score[t] for t in rows[i].token_ids) == best_score(" " + texts[i])
+        rows = piece_encoding.decode_documents(encoded, path).collect()
+        assert sorted((r.doc_id, r.text) for r in rows) == sorted([(i, t or "") for i, t in enumerate(texts)] + [(4, texts[4])])
+        runs.append(sorted((r.doc_id, r.token_ids) for r in rows))
+    assert runs[0] == runs[1] == runs[2]
+    for i, ids in runs[0]:
+        assert len(ids) == (fewest(f" {texts[i]}".encode()) if texts[i] else 0)
+        if "▁" not in (texts[i] or ""):  # which the library takes for a space
+            assert len(ids) <= len(library.encode(texts[i] or ""))
 
 
 def test_pseudo_likelihood_prefers_the_learned_order(spark):
