@@ -34,6 +34,8 @@ TASK_CHUNKS = 256
 SPACE = "▁"
 #: Words of more bytes are solved one by one.
 LONG_WORD = 192
+#: Words solved at the same time.
+BLOCK_WORDS = 1 << 14
 # A piece costs one token, then its rank, then a value of its end's place in the word. The last
 # one settles ties alike wherever a text is cut. Lower sums are better, so scores are negative.
 _TOKEN, _RANK = 1 << 42, 1 << 20
@@ -120,14 +122,30 @@ class Pieces:
         """Ids of the best paths of many words, one after the other, and the number of each."""
         order = np.argsort(-sizes, kind="stable")
         first = int(np.searchsorted(-sizes[order], -LONG_WORD))
-        short = order[first:]
-        starts_, sizes_ = starts[short], sizes[short]
-        longest, count = int(sizes_[0]) if len(short) else 0, len(short)
-        # Words lie from long to short: at each place, those that reach it come first.
-        reach = np.searchsorted(-sizes_, -np.arange(longest + 1), "left")
-        text = np.zeros((longest + 1, count), np.uint8)
+        steps = []
+        for at in range(first, len(order), BLOCK_WORDS):
+            block = order[at : at + BLOCK_WORDS]
+            steps += [(k, block[rows], ids) for k, rows, ids in self._last_pieces(data, starts[block], sizes[block])]
+        for w in order[:first].tolist():
+            found = self.best(data[starts[w] : starts[w] + sizes[w]].tobytes())
+            steps += [(k, np.array([w]), piece) for k, piece in enumerate(reversed(found), 1)]
+        lengths = np.zeros(len(sizes), np.int64)
+        for _, words, _ in steps:
+            lengths[words] += 1
+        ends = np.cumsum(lengths)
+        flat = np.zeros(lengths.sum(), np.int32)
+        for k, words, ids in steps:
+            flat[ends[words] - k] = ids
+        return flat, lengths
+
+    def _last_pieces(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(k, words, ids): the k-th pieces from the end of the best paths. Words lie from long to short."""
+        longest, count = int(sizes[0]), len(sizes)
+        # At each place, the words that reach it come first.
+        reach = np.searchsorted(-sizes, -np.arange(longest + 1), "left")
+        text = np.zeros((longest, count), np.uint8)
         for i in range(longest):
-            text[i, : reach[i]] = data[starts_[: reach[i]] + i]
+            text[i, : reach[i]] = data[starts[: reach[i]] + i]
         best = np.full((longest + 1, count), _NEVER)
         best[0] = 0
         last = np.zeros((longest + 1, count), np.int32)
@@ -145,32 +163,19 @@ class Pieces:
                 better = score > best[stop, at]
                 best[stop, at[better]] = score[better]
                 last[stop, at[better]] = ids[better]
-                longer = (node > 0) & (node < len(self.children)) & (rows < (reach[stop] if stop < longest else 0))
+                if stop == longest:
+                    break
+                longer = (node > 0) & (node < len(self.children)) & (rows < reach[stop])
                 rows, base, node = rows[longer], base[longer], node[longer]
                 node = self.children[node, text[stop, rows]]
                 piece = self.piece[node]
                 stop += 1
-        # Trace all words back at once; the k-th step finds the k-th piece from the end.
-        widths = self.widths
-        rows, stops, steps = np.arange(count), sizes_.copy(), []
+        rows, stops, k = np.arange(count), sizes, 1
         while len(rows):
             ids = last[stops, rows]
-            steps.append((rows, ids))
-            stops = stops - widths[ids]
-            rows, stops = rows[stops > 0], stops[stops > 0]
-        lengths = np.zeros(len(sizes), np.int64)
-        for rows, _ in steps:
-            lengths[short[rows]] += 1
-        long = {int(w): self.best(data[starts[w] : starts[w] + sizes[w]].tobytes()) for w in order[:first]}
-        for w, ids in long.items():
-            lengths[w] = len(ids)
-        ends = np.cumsum(lengths)
-        flat = np.zeros(int(ends[-1]) if len(ends) else 0, np.int32)
-        for k, (rows, ids) in enumerate(steps, 1):
-            flat[ends[short[rows]] - k] = ids
-        for w, ids in long.items():
-            flat[ends[w] - len(ids) : ends[w]] = ids
-        return flat, lengths
+            yield k, rows, ids
+            stops = stops - self.widths[ids]
+            rows, stops, k = rows[stops > 0], stops[stops > 0], k + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the offsets of each text in them."""
