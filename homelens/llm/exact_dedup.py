@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homelens.llm.hot_groups import join_groups
 from homelens.session import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -71,10 +72,12 @@ def exact_duplicates(
         F.lit(1).cast("long").alias("group_size"),
         F.spark_partition_id().alias("run"),
     )
-    groups = merge_runs(entries, rows.rdd.getNumPartitions(), keep_largest).select(
-        F.lower(F.hex("digest")).alias("text_sha256"), F.col("n_bytes"), "keep_id", "group_size"
+    groups = materialize(
+        merge_runs(entries, rows.rdd.getNumPartitions(), keep_largest).select(
+            F.lower(F.hex("digest")).alias("text_sha256"), F.col("n_bytes"), "keep_id", "group_size"
+        )
     )
-    return rows.join(groups, ["text_sha256", "n_bytes"]).select(
+    return join_groups(rows, groups, ["text_sha256", "n_bytes"], "group_size").select(
         F.col("row_id").alias(id_column),
         "keep_id",
         "group_size",

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homelens.llm.buckets import bucket_count
 from homelens.llm.components import connected_components
 from homelens.llm.words import gram_hashes, gram_starts, hash_strings, mix, split_words, text_slices
 from homelens.session import materialize
@@ -169,8 +170,7 @@ def similar_documents(
     have none and link with nothing, nor do rows with a null id. Ids are whole numbers and
     should not repeat. An empty table gives no rows.
     """
-    spark = documents.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(documents, 4, text_column)
     documents = documents.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
     groups = candidate_groups(documents, words, buckets)
 

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homelens.llm.buckets import bucket_count
+from homelens.llm.hot_groups import join_groups
 from homelens.llm.words import Words, hash_strings, mix, split_words, text_slices
 from homelens.session import materialize
 
@@ -177,13 +179,14 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
 
     found = lines_with_partners(documents, min_words, buckets)
     lines = materialize(
-        documents.withColumn("bucket", F.pmod("row_id", F.lit(buckets)).cast("int"))
+        # Lines of rows without an id are kept, so any bucket will do for them.
+        documents.withColumn("bucket", F.pmod(F.coalesce("row_id", F.monotonically_increasing_id()), F.lit(buckets)).cast("int"))
         .groupBy("bucket")
         .cogroup(found.groupBy("bucket"))
         .applyInArrow(pick, "row_id long, line long, words string")
         .withColumn("digest", F.sha2(F.array_join(F.regexp_extract_all("words", F.lit(r"([^ \t-\r]+)")), " "), 256))
     )
-    distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("row_id", "line", "words")).alias("first")))
+    distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("row_id", "line", "words")).alias("first"), F.count("*").alias("n_copies")))
 
     # Copies of a line are one by now: only lines that share a half with a different one go on.
     def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,9 +243,12 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
     verified = pairs.select(
         "digest", "words", F.col("earlier.words").alias("earlier_words"), "earlier.row_id", "earlier.line"
     ).mapInArrow(verify, "digest string, row_id long, line long")
-    own = distinct.select("digest", "first.row_id", "first.line")
-    stays = own.union(verified).groupBy("digest").agg(F.min(F.struct("row_id", "line")).alias("stays"))
-    return lines.join(stays, "digest").filter(F.struct("row_id", "line") > F.col("stays")).select("row_id", "line")
+    own = distinct.select("digest", "first.row_id", "first.line", "n_copies")
+    places = own.union(verified.withColumn("n_copies", F.lit(0)))
+    stays = materialize(
+        places.groupBy("digest").agg(F.min(F.struct("row_id", "line")).alias("stays"), F.sum("n_copies").alias("n_copies"))
+    )
+    return join_groups(lines, stays, ["digest"], "n_copies").filter(F.struct("row_id", "line") > F.col("stays")).select("row_id", "line")
 
 
 def remove_repeated_lines(
@@ -263,8 +269,7 @@ def remove_repeated_lines(
     empty line. Rows with a null id are returned unchanged; equal ids are told apart by
     line number only, so ids should not repeat. An empty table gives no rows.
     """
-    spark = documents.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    buckets = buckets or bucket_count(documents, 4, text_column)
     documents = documents.drop("n_lines", "n_removed")
     rows = documents.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
     dropped = repeated_lines(rows, min_words, buckets).groupBy("row_id").agg(F.collect_list("line").alias("dropped"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homelens.llm.buckets import bucket_count
 from homelens.llm.frequent import frequent_runs, is_member
 from homelens.llm.words import gram_hashes, gram_starts, hash_strings, mix, ranges, split_words, text_slices
 
@@ -186,9 +187,7 @@ def remove_repeated_passages(
     whole numbers; rows with a null id are returned unchanged. Equal ids count as one
     document for the comparison. An empty table gives no rows.
     """
-    spark = documents.sparkSession
-    # An odd number keeps ids with a regular step from sharing few buckets.
-    buckets = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    buckets = buckets or bucket_count(documents, 8, text_column)
     added = ("n_words", "n_removed", "kept_sha256")
     documents = documents.drop(*added)
     columns, position = documents.columns, documents.columns.index(text_column)
@@ -226,8 +225,10 @@ def remove_repeated_passages(
         return pa.Table.from_batches(parts)
 
     covers = repeated_windows(documents, window, buckets, id_column, text_column)
+    # Rows without an id meet no repeated passage, so any bucket will do for them.
+    bucket = F.pmod(F.coalesce(id_column, F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
     return (
-        documents.withColumn(key, F.pmod(id_column, F.lit(buckets)).cast("int"))
+        documents.withColumn(key, bucket)
         .groupBy(key)
         .cogroup(covers.groupBy("bucket"))
         .applyInArrow(shorten, result)

@@ -106,6 +106,44 @@ def test_pipeline_keeps_one_row_whatever_its_id(spark):
     assert sorted(r.row_key for r in similar.collect()) == [0, 1, 4, 6]
 
 
+def test_pipeline_runs_on_odd_rows_and_clashing_names(spark, tmp_path):
+    """All steps on texts made up for the test: null and repeated ids, copies, and columns named like the operators' own."""
+    random = np.random.default_rng(6)
+    prose = lambda n: " ".join(random.choice([f"word{i}" for i in range(500)], n))
+    passage = prose(60)
+    good = [prose(120) for _ in range(40)]
+    texts = [(i, t, 1) for i, t in enumerate(good)] + [(100 + i, "$$ !! ## " * 40 + str(i), 0) for i in range(40)]
+    odd = [(None, good[0]), (3, good[3]), (None, f"{prose(30)} {passage} {prose(30)}"), (None, f"{prose(30)} {passage} {prose(30)}")]
+    rows = [(i, t) for i, t, _ in texts] + odd + [(7, f"{prose(30)} {passage} {prose(30)}"), (7, f"{prose(30)} {passage} {prose(30)}"), (500, None), (501, "")]
+    extra = "quality string, row_key string, score int, n_words string, component_id string"
+    docs = spark.createDataFrame(
+        [(i, t, len(t or ""), "own", "own", 1, "own", "own") for i, t in rows], f"doc_id long, text string, n_chars long, {extra}"
+    )
+    spark.createDataFrame([(i, q) for i, _, q in texts], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        kept.write.parquet(str(tmp_path / name))
+        kept = spark.read.parquet(str(tmp_path / name))
+        assert kept.columns[:-1] == docs.columns, name
+    found = kept.collect()
+    assert all((r.quality, r.row_key, r.score, r.n_words, r.component_id) == ("own", "own", 1, "own", "own") for r in found)
+    assert not any(r.text and r.text.startswith("$$") for r in found)
+    for text in good:
+        assert [r.text for r in found].count(text) == 1
+    assert sum(len(words(r.text)) in (60, 120) for r in found) == len(good) + 4
+    assert sum(passage in (r.text or "") for r in found) == 1 and sum(r.text is not None and len(words(r.text)) == 60 for r in found) == 3
+    assert all(r.n_chars == len(r.text or "") for r in found)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() >= len(found)
+
+
+def test_pipeline_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_runs_merge_in_pairs(spark):
     entries = spark.range(60).selectExpr("id % 7 digest", "1 n_bytes", "id keep_id", "1L group_size", "cast(id % 5 as int) run")
     merged = exact_dedup.merge_runs(entries, 5, keep_largest=False)
