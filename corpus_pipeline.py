@@ -4,8 +4,8 @@
 documents the step before it kept; ``run`` writes every step's result once and reads it
 back, so a lost executor repeats at most one step.
 
-The first step gives each row a unique ``row_key``, by which the next two keep or drop rows:
-ids may be null or repeat.
+Ids may be null or repeat. The first step therefore gives each row a unique key, as the last
+column, and the deduplicating steps keep, drop and compare rows by it.
 """
 
 from __future__ import annotations
@@ -18,17 +18,27 @@ from homelens.llm.queries import GOOD_QUALITY, labelled_for_training, vocabulary
 from homelens.session import scratch_path
 
 
-def by_id() -> Column:
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def by_id(key: str) -> Column:
     """Orders rows by id, null ids last and equal ids by row key; no two rows are equal."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("key"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the threshold, and number the rows that stay."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = quality.train(labelled_for_training(docs, labels), length_column="n_chars")
-    scored = quality.score_documents(docs, model, length_column="n_chars", score_column="quality_score")
-    return scored.filter(scored.quality_score >= GOOD_QUALITY).select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    sample = labelled_for_training(docs.select("doc_id", "text", "n_chars"), labels)
+    score = free_name(docs, "score")
+    scored = quality.score_documents(docs, quality.train(sample, length_column="n_chars"), length_column="n_chars", score_column=score)
+    key = F.monotonically_increasing_id().alias(free_name(docs, "row_key"))
+    return scored.filter(F.col(score) >= GOOD_QUALITY).select(*(F.col(f"`{c}`") for c in docs.columns), key)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +47,9 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     A row without an id stays only if no equal text has one; of rows with equal ids and
     texts one stays.
     """
-    rows = exact_dedup.exact_duplicates(docs.select(by_id().alias("place"), "text"), id_column="place")
-    return docs.join(rows.filter("kept").select("place.row_key"), "row_key", "left_semi").select(docs.columns)
+    key = docs.columns[-1]
+    rows = exact_dedup.exact_duplicates(docs.select(by_id(key).alias("place"), "text"), id_column="place")
+    return _keep(docs, rows.filter("kept").select(F.col("place.key").alias(key)))
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,15 +58,23 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     A row without an id stays only if no text of its group has one; of rows with equal ids
     in a group one stays.
     """
-    groups = jaccard.similar_documents(docs, id_column="row_key").select("row_key", "component_id")
-    first = docs.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(F.min(by_id()).alias("place"))
-    return docs.join(first.select("place.row_key"), "row_key", "left_semi").select(docs.columns)
+    key = docs.columns[-1]
+    groups = jaccard.similar_documents(docs.select(key, "text"), id_column=key).select(key, "component_id")
+    first = docs.select("doc_id", key).join(groups, key).groupBy("component_id").agg(F.min(by_id(key)).alias("place"))
+    return _keep(docs, first.select(F.col("place.key").alias(key)))
+
+
+def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return docs.join(keys, docs.columns[-1], "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages of 13 words or more that an earlier document holds."""
-    cleaned = substring_dedup.remove_repeated_passages(docs)
-    return cleaned.selectExpr(*("cast(length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns))
+    """Remove passages of 13 words or more that an earlier row holds, whatever the ids are."""
+    places = {name: f"c{i}" for i, name in enumerate(docs.columns)}  # free of the names that the operator adds
+    plain = docs.toDF(*places.values())
+    cleaned = substring_dedup.remove_repeated_passages(plain, id_column=places[docs.columns[-1]], text_column=places["text"])
+    length = F.length(places["text"]).cast("long")
+    return cleaned.select(*((length if name == "n_chars" else F.col(place)).alias(name) for name, place in places.items()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
