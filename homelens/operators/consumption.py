@@ -135,6 +135,34 @@ def energy_joules(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS) ->
     return _per_home_unpivot(nxt, {c: F.coalesce(F.sum(F.col(c) * dt), F.lit(0.0)) for c in cols}, "energy_j")
 
 
+def active_times(readings: DataFrame, sensors: Sequence[str] = KNOWN_SENSORS) -> DataFrame:
+    """Per home and sensor: time with a reading above 0, in all and in the longest stretch.
+
+    A reading holds until the home's next one, whatever the gap; the last adds no time. Of
+    equally long stretches the earliest counts. Only active readings are spread over rows,
+    and stretches are found in ranges of positions, so a busy home is ordered in many tasks.
+    """
+    cols = sensor_columns(readings, sensors)
+    timed = next_in_order(readings, ["home_id"], "ts", hour_index("ts"), "until")
+    placed = rank_within(timed, ["home_id"], [F.col("ts")], hour_index("ts"), rank_col="pos").filter("until IS NOT NULL")
+    active = F.filter(F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in cols]), lambda c: c.isNotNull())
+    long = placed.select("home_id", "pos", "ts", "until", F.explode(active).alias("sensor"))
+    keys = ["home_id", "sensor"]
+    stretches = (
+        rank_within(long, keys, [F.col("pos")], seq_bucket("pos"), rank_col="place")
+        .groupBy(*keys, F.col("pos") - F.col("place"))
+        .agg(F.min("ts").alias("start"), F.max("until").alias("end"))
+        .withColumn("sec", F.timestamp_diff("SECOND", F.col("start"), F.col("end")))
+    )
+    found = stretches.groupBy(*keys).agg(
+        F.sum("sec").alias("active_sec"),
+        F.max("sec").alias("longest_sec"),
+        F.min_by("start", F.struct(-F.col("sec"), "start")).alias("longest_start"),
+    )
+    every = readings.select("home_id").distinct().select("home_id", F.explode(F.array(*map(F.lit, cols))).alias("sensor"))
+    return every.join(found, keys, "left").na.fill(0, ["active_sec", "longest_sec"])
+
+
 def approx_quantiles(readings: DataFrame, sensors: Sequence[str] = ALL_SENSORS, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles per home and sensor in one mergeable-sketch pass."""
     cols = sensor_columns(readings, sensors)

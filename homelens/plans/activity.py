@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from homelens.operators import activity as act
 from homelens.operators import consumption as co
 from homelens.operators import events as ev
+from homelens.operators import routines as ro
 from homelens.operators import silences as si
-from homelens.session import scratch_path
+from homelens.plans import intervals
+from homelens.session import materialize, scratch_path
 from homelens.sources.tables import read_table
 from homelens.sources.writers import write_and_read
 
@@ -112,3 +114,14 @@ def home_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels = activity_report(spark, tables_dir, write=False).select("home_id", "day", "activity", "level")
     power = co.daily_household_power(read_table(spark, tables_dir, "power_readings"))
     return levels.join(power, ["home_id", "day"], "full").withColumn("n_readings", F.coalesce("n_readings", F.lit(0)))
+
+
+def routine_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each home's weekly rhythm of resident activity moves from its own past."""
+    return ro.weekly_changes(ev.clean_events(_raw(spark, tables_dir)))
+
+
+def attention_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of low, empty or unusual days in each home, where someone should look."""
+    levels = materialize(activity_report(spark, tables_dir, write=False))
+    return ro.attention_periods(levels, intervals.baseline_anomaly_scores(spark, tables_dir))

@@ -111,6 +111,11 @@ def sensor_energy_joules(spark: SparkSession, tables_dir: str, start=None, end=N
     return co.energy_joules(readings(spark, tables_dir, start, end))
 
 
+def sensor_active_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known sensor's total and longest uninterrupted active time per home."""
+    return co.active_times(readings(spark, tables_dir))
+
+
 def approx_sensor_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of raw readings per home and sensor, in one sketch pass."""
     return co.approx_quantiles(readings(spark, tables_dir), accuracy=accuracy)

@@ -7,11 +7,13 @@ They read every usable activity event (no noise filter, one row per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homelens.operators import anomaly as an
 from homelens.operators import events as ev
 from homelens.operators import features as fe
 from homelens.operators import intervals as iv
+from homelens.operators import routines as ro
 from homelens.session import materialize, scratch_path
 from homelens.sources.count_files import write_count_files
 from homelens.sources.tables import read_table
@@ -122,3 +124,9 @@ def anomaly_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = materialize(iv.bucket_rows(grid_events(spark, tables_dir)))
     scores = an.baseline_scores(fe.standardize(fe.feature_rows(rows)))
     return an.anomaly_drivers(rows, scores)
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str, least_days: int = 7) -> DataFrame:
+    """Sensors that report nothing for at least ``least_days`` logged days of their home."""
+    daily = iv.slot_counts(grid_events(spark, tables_dir), 86400)
+    return ro.sensor_outages(daily.withColumn("day", F.to_date("interval_start")), least_days)

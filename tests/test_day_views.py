@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from homelens.operators import anomaly as an
 from homelens.operators import consumption as co
 from homelens.operators.features import standardized_steps
+from homelens.operators.routines import attention_periods, sensor_outages
 from homelens.operators.silences import daily_silences
 from homelens.plans import activity, legacy
 from homelens.sources.count_files import count_steps, day_sequences, lay_end_to_end
@@ -97,3 +98,32 @@ def test_profile_keeps_every_day_of_either_side(spark):
     power = co.daily_household_power(spark.read.parquet(f"{folder}/power_readings.parquet")).toPandas()
     assert profile.n_readings.sum() == power.n_readings.sum() and (profile.n_readings > 0).sum() == len(power)
     assert (profile.level.isna() & (profile.n_readings == 0)).sum() == 0
+
+
+def test_outages_count_logged_days_only(spark):
+    counts = [(1, 1, 2), (1, 2, 1), (2, 2, 1), (4, 2, 1), (5, 2, 1), (6, 1, 1), (6, 2, 1)]  # (day of May, sensor, events)
+    daily = spark.createDataFrame([("a", dt.date(2025, 5, d), s, n) for d, s, n in counts], "home_id string, day date, sensor_id int, n long")
+    assert [tuple(r) for r in sensor_outages(daily, 3).collect()] == [
+        ("a", 1, dt.date(2025, 5, 2), dt.date(2025, 5, 5), 3, dt.date(2025, 5, 6), 2.0)
+    ]
+    lasting = sensor_outages(daily.filter("day < '2025-05-06'"), 3).collect()
+    assert [(r.last_day, r.back_day) for r in lasting] == [(dt.date(2025, 5, 5), None)]
+
+
+def test_attention_periods_join_neighbouring_dates(spark):
+    date = lambda d: dt.date(2025, 5, d)
+    levels = spark.createDataFrame([("a", date(1), "bajo"), ("a", date(3), "alto"), ("a", date(4), "medio")], "home_id string, day date, level string")
+    scores = spark.createDataFrame([("a", date(4), True), ("a", date(3), False), ("b", date(9), True)], "home_id string, day date, is_anomaly boolean")
+    assert [tuple(r) for r in attention_periods(levels, scores).orderBy("home_id", "first_day").collect()] == [
+        ("a", date(1), date(2), 2, 1, 1, 0), ("a", date(4), date(4), 1, 0, 0, 1), ("b", date(9), date(9), 1, 0, 0, 1),
+    ]
+
+
+def test_every_low_empty_or_unusual_date_lies_in_one_period(spark):
+    folder = tables("sf0.001")
+    periods = activity.attention_periods(spark, folder).toPandas()
+    levels = activity.activity_report(spark, folder, write=False).toPandas()
+    assert periods.low_days.sum() == (levels.level == "bajo").sum()
+    spans = levels.groupby("home_id").day.agg(["min", "max", "count"])
+    assert periods.empty_days.sum() == sum((r["max"] - r["min"]).days + 1 - r["count"] for _, r in spans.iterrows())
+    assert ((periods.last_day - periods.first_day).map(lambda d: d.days + 1) == periods.n_days).all()
