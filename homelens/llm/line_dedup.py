@@ -184,7 +184,7 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
         .groupBy("bucket")
         .cogroup(found.groupBy("bucket"))
         .applyInArrow(pick, "row_id long, line long, words string")
-        .withColumn("digest", F.sha2(F.array_join(F.regexp_extract_all("words", F.lit(r"([^ \t-\r]+)")), " "), 256))
+        .withColumn("digest", F.unhex(F.sha2(F.array_join(F.regexp_extract_all("words", F.lit(r"([^ \t-\r]+)")), " "), 256)))
     )
     distinct = materialize(lines.groupBy("digest").agg(F.min(F.struct("row_id", "line", "words")).alias("first"), F.count("*").alias("n_copies")))
 
@@ -196,7 +196,7 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
                 [part.column("digest").take(pa.array(line)), pa.array(key.view(np.int64))], names=["digest", "half"]
             )
 
-    half = distinct.select("digest", "first.words").mapInArrow(halves, "digest string, half long")
+    half = distinct.select("digest", "first.words").mapInArrow(halves, "digest binary, half long")
     code = F.xxhash64("digest")
     shared = half.groupBy("half").agg(F.min(code).alias("low"), F.max(code).alias("high")).filter("low < high")
     edited = materialize(
@@ -242,7 +242,7 @@ def repeated_lines(documents: DataFrame, min_words: int, buckets: int) -> DataFr
 
     verified = pairs.select(
         "digest", "words", F.col("earlier.words").alias("earlier_words"), "earlier.row_id", "earlier.line"
-    ).mapInArrow(verify, "digest string, row_id long, line long")
+    ).mapInArrow(verify, "digest binary, row_id long, line long")
     own = distinct.select("digest", "first.row_id", "first.line", "n_copies")
     places = own.union(verified.withColumn("n_copies", F.lit(0)))
     stays = materialize(
