@@ -16,7 +16,7 @@ are solved once each, all at the same time: every step handles one position of a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,11 @@ CHUNK = 1 << 16
 TASK_CHUNKS = 256
 SPACE = "▁"
 #: Words of more bytes are solved one by one.
-LONG_WORD = 192
+LONG_WORD = 96
 #: Words solved at the same time.
 BLOCK_WORDS = 1 << 14
+#: Ids decoded at the same time.
+SLICE_IDS = 1 << 19
 # A piece costs one token, then its rank, then a value of its end's place in the word. The last
 # one settles ties alike wherever a text is cut. Lower sums are better, so scores are negative.
 _TOKEN, _RANK = 1 << 42, 1 << 20
@@ -72,26 +74,32 @@ class Pieces:
         # A byte without a piece ranks behind all pieces.
         self.scores = np.full(len(model), -_TOKEN - len(order) * _RANK)
         self.scores[order] = -_TOKEN - np.arange(len(order)) * _RANK
-        self._build_tree()
         for value, i in enumerate(self.bytes):
             raw[i] = bytes([value])
         self.raw = pa.array(raw, pa.binary())
         self.widths = np.array([len(piece) for piece in raw])
 
-    def _build_tree(self) -> None:
-        """The prefix tree of all pieces: ``children[node, byte]`` and ``piece[node]`` (-1 for none).
-
-        Node 0 is a dead end and node 1 the root; nodes without children come last and have no row.
-        """
+    @cached_property
+    def place(self) -> dict[bytes, int]:
+        """Nodes of the prefix tree of all pieces: 0 is a dead end, 1 the root; those without children come last."""
         nodes = sorted({piece[:n] for piece in self.ids for n in range(len(piece) + 1)})
         inner = {piece[:-1] for piece in nodes if piece}
         nodes.sort(key=lambda prefix: (prefix not in inner, len(prefix)))
-        self.place = {prefix: i for i, prefix in enumerate(nodes, 1)}
-        self.children = np.zeros((len(inner) + 1, 256), np.int32)
+        return {prefix: i for i, prefix in enumerate(nodes, 1)}
+
+    @cached_property
+    def children(self) -> np.ndarray:
+        """The node that each byte leads to from each node that has children."""
+        children = np.zeros((1 + len({prefix[:-1] for prefix in self.place if prefix}), 256), np.int32)
         for prefix, node in self.place.items():
             if prefix:
-                self.children[self.place[prefix[:-1]], prefix[-1]] = node
-        self.piece = np.array([-1, *(self.ids.get(prefix, -1) for prefix in nodes)], np.int32)
+                children[self.place[prefix[:-1]], prefix[-1]] = node
+        return children
+
+    @cached_property
+    def piece(self) -> np.ndarray:
+        """The piece that ends at each node, or -1."""
+        return np.array([-1, *(self.ids.get(prefix, -1) for prefix in self.place)], np.int32)
 
     def matches(self, data: bytes, start: int) -> Iterator[tuple[int, int]]:
         """(end, id) of the tokens that can begin at a place."""
@@ -235,7 +243,8 @@ class Pieces:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of id lists, without the space that encoding puts first."""
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.raw.take(ids.values))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        pieces = pa.ListArray.from_arrays(offsets, self.raw.take(ids.flatten()))
         joined = pc.binary_join(pieces, b"")
         return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
 
@@ -264,6 +273,17 @@ def cut_states(matrices: np.ndarray) -> np.ndarray:
     return states
 
 
+def id_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_IDS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows holding about ``limit`` ids; a longer list stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _lists(ids: np.ndarray, rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32()))
 
@@ -365,7 +385,7 @@ def decode_documents(encoded: DataFrame, model_path: str, ids_column: str = "tok
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model_path)
-        for part in batches:
+        for part in id_slices(batches, ids_column):
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pieces.decode(pc.fill_null(part[ids_column], []))], names=[*part.schema.names, text_column]
             )
