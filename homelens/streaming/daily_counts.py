@@ -1,11 +1,12 @@
 """Daily counts maintained from activity events arriving as a stream.
 
 Every micro-batch lands its events in a table partitioned by day, skipping rows that are
-landed already, then counts the home-days it touched again from the landed rows and
-appends their new totals. Landed rows are only ever added, so the largest total of a key
-is its newest. Nothing depends on the order or the age of the arriving files: a row counts
-however late it comes, and a batch replayed after a stop between any two writes ends in
-the same totals. The stream keeps no state beyond the list of files it has read.
+landed already, then counts the days it touched again from the landed rows and replaces
+the totals of those days. A totals table so holds one row per key and few files per day,
+however many batches have come. Nothing depends on the order or the age of the arriving
+files: a row counts however late it comes, and a batch replayed after a stop between or
+during any two writes ends in the same totals. The stream keeps no state beyond the list
+of files it has read.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from homelens.functions.noise import is_noise
 from homelens.sources.landing import land_activity_events
-from homelens.sources.writers import append_new, distinct_values
+from homelens.sources.writers import append_new, distinct_values, write_partitioned
 
 ACTIVITY_EVENT_SCHEMA = (
     "home_id string, seq bigint, event_time timestamp_ntz, event_id int, marquee_text string, "
@@ -64,22 +65,20 @@ def daily_sensor_counts(events: DataFrame) -> DataFrame:
 
 
 def land_batch(good: DataFrame, events_path: str) -> DataFrame:
-    """Land a batch's typed events; return all landed events of the home-days it touches."""
+    """Land a batch's typed events; return all landed events, of any home, of the days it touches."""
     append_new(good, events_path, ["home_id", "seq"], ["day"], "day")
     landed = good.sparkSession.read.schema(good.schema).parquet(events_path)
-    touched = good.select("home_id", "day").distinct()
-    return landed.filter(F.col("day").isin(distinct_values(good, "day"))).join(touched, ["home_id", "day"], "left_semi")
+    return landed.filter(F.col("day").isin(distinct_values(good, "day")))
 
 
-def append_totals(totals: DataFrame, totals_path: str) -> None:
-    """Add the new totals of some keys to a totals table."""
-    totals.hint("rebalance").write.mode("append").parquet(totals_path)
+def replace_days(totals: DataFrame, totals_path: str) -> None:
+    """Replace the days of a totals table that ``totals`` holds; it must hold them whole."""
+    write_partitioned(totals, totals_path, ["day"])
 
 
 def read_totals(spark: SparkSession, totals_path: str, schema: str) -> DataFrame:
-    """The newest total of every key; ``schema`` names the keys, then the total."""
-    *keys, total = StructType.fromDDL(schema).fieldNames()
-    return spark.read.schema(schema).parquet(totals_path).groupBy(*keys).agg(F.max(total).alias(total))
+    """The current total of every key; ``schema`` names the keys, then the total."""
+    return spark.read.schema(schema).parquet(totals_path).select(*StructType.fromDDL(schema).fieldNames())
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_path: str,
@@ -113,6 +112,6 @@ def run_counts(
     """Start a stream that keeps the totals of ``count`` up to date; see :func:`read_totals`."""
 
     def handle(good: DataFrame) -> None:
-        append_totals(count(land_batch(good, events_path)), totals_path)
+        replace_days(count(land_batch(good, events_path)), totals_path)
 
     return for_each_batch(stream, handle, checkpoint_path, available_now, processing_time)

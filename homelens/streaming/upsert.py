@@ -4,8 +4,8 @@ A batch of activity rows is handled in three steps, none of which rereads a home
 event history:
 
 1. rows not landed yet are appended to the landed events, partitioned by day;
-2. the home-days of the batch are counted again from the landed events and their totals
-   appended to the daily counts;
+2. the days of the batch are counted again from the landed events and replaced in the
+   daily counts;
 3. the levels of the batch's homes are recomputed from their daily counts (one row per
    day) and written over those homes' partitions of the levels table, since a home's band
    depends on all of its days.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homelens.operators import activity as act
 from homelens.sources.landing import land_activity_events
 from homelens.sources.writers import write_partitioned
-from homelens.streaming.daily_counts import DAILY_ACTIVITY, append_totals, daily_activity, land_batch, read_totals
+from homelens.streaming.daily_counts import DAILY_ACTIVITY, daily_activity, land_batch, read_totals, replace_days
 
 
 def upsert_daily_activity(
@@ -39,7 +39,7 @@ def upsert_daily_activity(
     """Merge one batch of raw activity rows and refresh the touched homes' levels."""
     good = land_activity_events(batch)[0].persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_totals(daily_activity(land_batch(good, events_path)), counts_path)
+        replace_days(daily_activity(land_batch(good, events_path)), counts_path)
         touched = good.select("home_id").distinct()
         daily = read_totals(spark, counts_path, DAILY_ACTIVITY).join(touched, "home_id", "left_semi")
         write_partitioned(act.activity_report(daily, fraction, seed, margin), levels_path, ["home_id"])

@@ -96,7 +96,17 @@ def test_files_count_whatever_their_order_and_age(spark):
     assert sorted((r["day"].day, r["sensor_id"], r["n"]) for r in totals.collect()) == [(5, 5, 2), (25, 5, 1)]
 
 
-@pytest.mark.parametrize("broken", ["append_totals", "write_partitioned"])
+def test_totals_keep_one_row_per_key_and_other_homes_of_a_touched_day(spark):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    paths = [os.path.join(root, p) for p in ("events", "counts", "levels")]
+    for seq, home in enumerate("ABABA"):
+        upsert_daily_activity(spark, spark.createDataFrame([_row(home, seq, 1)], SCHEMA), *paths)
+    stored = spark.read.parquet(paths[1])
+    assert sorted((r["home_id"], r["activity"]) for r in stored.collect()) == [("A", 3), ("B", 2)]
+    assert len(stored.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("broken", ["replace_days", "write_partitioned"])
 def test_a_replay_repairs_a_batch_stopped_between_two_writes(spark, monkeypatch, broken):
     root = tempfile.mkdtemp(prefix="upsert-")
     paths = [os.path.join(root, p) for p in ("events", "counts", "levels")]
@@ -119,11 +129,11 @@ def test_late_rows_score_their_day_again(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="scoring-")
     landing, events, scores, checkpoint = (os.path.join(root, p) for p in ("landing", "events", "scores", "checkpoint"))
     # A stand-in for stored models: the error of a day is its number of events.
-    monkeypatch.setattr(mo, "load_models", lambda session, path, keys: None)
+    monkeypatch.setattr(mo, "load_models", lambda session, path: None)
     monkeypatch.setattr(
         scoring, "score_days",
         lambda counts, models: counts.groupBy("home_id", "day").agg({"n": "sum"}).selectExpr(
-            "home_id", "day", "double(`sum(n)`) as error", "1.5D as threshold", "`sum(n)` > 1.5 as is_anomaly", "`sum(n)` as n_events"
+            "home_id", "day", "double(`sum(n)`) as error", "1.5D as threshold", "`sum(n)` > 1.5 as is_anomaly"
         ),
     )
 
