@@ -22,6 +22,9 @@ from homelens.session import materialize
 
 # Rows per sub-bucket for dense integer orderings such as `seq` or `pos`.
 DEFAULT_BUCKET_ROWS = 1 << 16
+# A gap fill sorts wide rows: its sub-buckets are smaller, and a task gets about so many values.
+FILL_BUCKET_ROWS = 1 << 13
+FILL_TASK_VALUES = 1 << 19
 
 
 def seq_bucket(col: str, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
@@ -146,7 +149,7 @@ def fill_linear(
     keys: Sequence[str],
     pos_col: str,
     value_cols: str | Sequence[str],
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int = FILL_BUCKET_ROWS,
     prefix: str = "",
 ) -> DataFrame:
     """Linear interpolation of nulls by row position within ``keys``, for one or many columns.
@@ -155,7 +158,8 @@ def fill_linear(
     ``vp + (vq - vp) * (i - p) / (q - p)``; nulls after the last known value take it;
     nulls before the first stay null. Timestamps play no part. Filled columns replace their
     source, or are added under its name with a ``prefix``. All columns share one exchange of
-    the rows.
+    the rows, into a number of tasks that follows the number of values, so that the memory of
+    a task does not grow with the table.
     """
     keys = list(keys)
     columns = [value_cols] if isinstance(value_cols, str) else list(value_cols)
@@ -181,7 +185,8 @@ def fill_linear(
     within = Window.partitionBy(*keys, "_bucket")
     forward = within.orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     backward = within.orderBy(F.col(pos_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    near = b.select(
+    tasks = b.count() * len(columns) // FILL_TASK_VALUES + 1
+    near = b.repartition(tasks, *keys, "_bucket").select(
         "*",
         *[F.last(known(c), ignorenulls=True).over(backward).alias(f"_prev_{c}") for c in columns],
         *[F.last(known(c), ignorenulls=True).over(forward).alias(f"_next_{c}") for c in columns],

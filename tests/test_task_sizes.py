@@ -6,9 +6,22 @@ import time
 
 from pyspark.sql import functions as F
 
+from homelens.operators import ordering
 from homelens.session import materialize
 
 
+def _tasks(df):
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_a_gap_fill_has_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "FILL_TASK_VALUES", 20, raising=False)
+    rows = spark.range(400).select(F.lit("a").alias("home_id"), F.col("id").alias("pos"), F.expr("if(id % 3 = 0, double(id), null)").alias("watts"))
+    filled = ordering.fill_linear(rows, ["home_id"], "pos", "watts", bucket_rows=10)
+    assert _tasks(filled) > 10
+    assert filled.filter("abs(watts - pos) < 1e-9").count() == 400
+
+
 def test_a_written_copy_leaves_no_shuffle_files(spark):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
