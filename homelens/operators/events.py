@@ -27,6 +27,9 @@ EVENT_COLUMNS: dict[str, str] = {
     "received_at": "received_at",
 }
 
+# Events that a task gets, about, when they are dealt by home and day.
+DAY_TASK_ROWS = 1 << 18
+
 # Export columns that no job reads.
 UNUSED_EVENT_COLUMNS: tuple[str, ...] = ("event_source_type", "icon_src", "extra_column")
 
@@ -87,6 +90,18 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_events_by_day(raw: DataFrame) -> DataFrame:
+    """The events of :func:`clean_events`, without their sensor, each home's day in one task.
+
+    Copies of an event share its day, so they meet there too and later steps by home and day
+    need no exchange. The number of tasks follows the table's rows, so that the memory of a
+    task does not grow with the table.
+    """
+    events = without_noise(usable(canonical_events(raw))).select("home_id", "seq", "ts", F.to_date("ts").alias("day"))
+    tasks = raw.count() // DAY_TASK_ROWS + 1
+    return events.repartition(tasks, "home_id", "day").dropDuplicates(["home_id", "day", "seq"])
+
+
 def grid_events(raw: DataFrame) -> DataFrame:
     """Usable events without the noise filter, one row per ``(home_id, seq)``.
 

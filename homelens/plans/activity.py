@@ -103,7 +103,7 @@ def events_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each home's longest stretch without resident activity per day, days without any included."""
-    return si.daily_silences(ev.clean_events(_raw(spark, tables_dir)))
+    return si.daily_silences(ev.clean_events_by_day(_raw(spark, tables_dir)))
 
 
 def home_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

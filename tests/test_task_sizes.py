@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
 
-from homelens.operators import ordering
+from homelens.operators import events, ordering
 from homelens.session import materialize
 
 
@@ -22,6 +23,16 @@ def test_a_gap_fill_has_more_tasks_for_more_values(spark, monkeypatch):
     assert filled.filter("abs(watts - pos) < 1e-9").count() == 400
 
 
+def test_events_dealt_by_day_have_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(events, "DAY_TASK_ROWS", 10)
+    start = dt.datetime(2024, 1, 1, 12)
+    rows = [("a", i, start + dt.timedelta(days=i % 60), 5, "On") for i in range(200)]
+    raw = spark.createDataFrame(rows + rows[:50], "home_id string, seq long, event_time timestamp_ntz, event_id int, marquee_text string")
+    dealt = events.clean_events_by_day(raw)
+    assert _tasks(dealt) > 10
+    assert dealt.count() == dealt.select("seq").distinct().count() == 200
+
+
 def test_a_written_copy_leaves_no_shuffle_files(spark):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
