@@ -185,7 +185,7 @@ def fill_linear(
     within = Window.partitionBy(*keys, "_bucket")
     forward = within.orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     backward = within.orderBy(F.col(pos_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    tasks = b.count() * len(columns) // FILL_TASK_VALUES + 1
+    tasks = b.count() * len(columns) // FILL_TASK_VALUES + 2  # never a single one
     near = b.repartition(tasks, *keys, "_bucket").select(
         "*",
         *[F.last(known(c), ignorenulls=True).over(backward).alias(f"_prev_{c}") for c in columns],
