@@ -98,7 +98,7 @@ def clean_events_by_day(raw: DataFrame) -> DataFrame:
     task does not grow with the table.
     """
     events = without_noise(usable(canonical_events(raw))).select("home_id", "seq", "ts", F.to_date("ts").alias("day"))
-    tasks = raw.count() // DAY_TASK_ROWS + 1
+    tasks = raw.count() // DAY_TASK_ROWS + 2  # never a single one
     return events.repartition(tasks, "home_id", "day").dropDuplicates(["home_id", "day", "seq"])
 
 
