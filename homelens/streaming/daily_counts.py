@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from homelens.functions.noise import is_noise
-from homelens.sources.landing import land_activity_events
-from homelens.sources.writers import append_new, distinct_values, write_partitioned
+from homelens.operators.events import canonical_events
+from homelens.sources.landing import typed_events
+from homelens.sources.writers import stored_table, write_partitioned
 
 ACTIVITY_EVENT_SCHEMA = (
     "home_id string, seq bigint, event_time timestamp_ntz, event_id int, marquee_text string, "
@@ -33,6 +34,9 @@ ACTIVITY_EVENT_SCHEMA = (
 DAILY_ACTIVITY = "home_id string, day date, activity bigint"
 DAILY_SENSOR_COUNTS = "home_id string, day date, sensor_id int, n bigint"
 
+# Events of one day, about, that a task lands.
+LANDING_TASK_ROWS = 1 << 19
+
 # Spark's file source skips files that are a week older than the newest one unless told
 # otherwise; a file may arrive with any modification time.
 ANY_FILE_AGE = "36500d"
@@ -65,10 +69,33 @@ def daily_sensor_counts(events: DataFrame) -> DataFrame:
 
 
 def land_batch(good: DataFrame, events_path: str) -> DataFrame:
-    """Land a batch's typed events; return all landed events, of any home, of the days it touches."""
-    append_new(good, events_path, ["home_id", "seq"], ["day"], "day")
-    landed = good.sparkSession.read.schema(good.schema).parquet(events_path)
-    return landed.filter(F.col("day").isin(distinct_values(good, "day")))
+    """Land a batch's typed events; return all landed events, of any home, of the days it touches.
+
+    Copies of an event share its day. So the batch is dealt by day once, together with the
+    keys landed before: there copies meet, known events drop out and the rest is written.
+    """
+    spark, keys = good.sparkSession, ["home_id", "seq"]
+    sizes = dict(good.groupBy("day").count().collect())
+    touched = F.col("day").isin(list(sizes))
+    rows = good.withColumn("known", F.lit(False))
+    stored = stored_table(spark, events_path, good.schema)
+    if stored is not None:
+        known = stored.filter(touched).select("day", *keys, F.lit(True).alias("known"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    slices = max(sizes.values(), default=0) // LANDING_TASK_ROWS + 1  # of a day too large for one task
+    rest = [c for c in good.columns if c not in ("day", *keys)]
+    (
+        rows.withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+        .repartition("day", "slice")
+        .groupBy("day", "slice", *keys)
+        .agg(F.max("known").alias("known"), *[F.first(c).alias(c) for c in rest])
+        .filter(~F.col("known"))
+        .select(good.columns)
+        .write.mode("append")
+        .partitionBy("day")
+        .parquet(events_path)
+    )
+    return spark.read.schema(good.schema).parquet(events_path).filter(touched)
 
 
 def replace_days(totals: DataFrame, totals_path: str) -> None:
@@ -83,10 +110,10 @@ def read_totals(spark: SparkSession, totals_path: str, schema: str) -> DataFrame
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_path: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream that hands the typed, distinct events of each micro-batch to ``handle``."""
+    """Start a stream that hands the typed events of each micro-batch, copies included, to ``handle``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        good = land_activity_events(batch)[0].persist(StorageLevel.MEMORY_AND_DISK)
+        good = typed_events(canonical_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             handle(good)
         finally:

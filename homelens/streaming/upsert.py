@@ -21,11 +21,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from homelens.operators import activity as act
-from homelens.sources.landing import land_activity_events
+from homelens.operators.events import canonical_events
+from homelens.sources.landing import typed_events
 from homelens.sources.writers import write_partitioned
 from homelens.streaming.daily_counts import DAILY_ACTIVITY, daily_activity, land_batch, read_totals, replace_days
 
-
 def upsert_daily_activity(
     spark: SparkSession,
     batch: DataFrame,
@@ -37,7 +37,7 @@ def upsert_daily_activity(
     margin: float = act.DEFAULT_MARGIN,
 ) -> None:
     """Merge one batch of raw activity rows and refresh the touched homes' levels."""
-    good = land_activity_events(batch)[0].persist(StorageLevel.MEMORY_AND_DISK)
+    good = typed_events(canonical_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_days(daily_activity(land_batch(good, events_path)), counts_path)
         touched = good.select("home_id").distinct()

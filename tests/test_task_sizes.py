@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import time
 
 from pyspark.sql import functions as F
 
 from homelens.operators import events, ordering
 from homelens.session import materialize
+from homelens.sources import landing
+from homelens.streaming import daily_counts
 
 
 def _tasks(df):
@@ -51,3 +55,26 @@ def test_a_written_copy_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert len(left) <= 1
     assert groups.count() == 100
+
+
+def test_an_arriving_batch_is_dealt_once(spark, tmp_path):
+    """Landing shuffles a batch's events once, also when there are landed events to compare with."""
+    noon = dt.datetime(2024, 1, 1, 12)
+    texts = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(6000)]  # made-up texts that do not compress
+
+    def batch(first):
+        rows = [("a", i, noon + dt.timedelta(days=i % 3), 5, texts[i], None, None, noon) for i in range(first, first + 3000)]
+        raw = spark.createDataFrame(rows, "home_id string, seq long, event_time timestamp_ntz, event_id int, marquee_text string, marquee_text_2 string, marquee_text_3 string, received_at timestamp_ntz")
+        return landing.typed_events(events.canonical_events(raw))
+
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        files = blocks.getAllFiles().mkString(",").split(",")
+        return {f: os.path.getsize(f) for f in files if "/shuffle_" in f and f.endswith(".data")}
+
+    daily_counts.land_batch(batch(0), str(tmp_path))
+    before = shuffled()
+    landed = daily_counts.land_batch(batch(2000), str(tmp_path))
+    added = sum(size for file, size in shuffled().items() if file not in before)
+    assert landed.count() == landed.select("seq").distinct().count() == 5000
+    assert added < 1.5 * 3000 * 64
