@@ -26,6 +26,7 @@ from homelens.sources.landing import typed_events
 from homelens.sources.writers import write_partitioned
 from homelens.streaming.daily_counts import DAILY_ACTIVITY, daily_activity, land_batch, read_totals, replace_days
 
+
 def upsert_daily_activity(
     spark: SparkSession,
     batch: DataFrame,
