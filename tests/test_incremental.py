@@ -106,6 +106,25 @@ def test_totals_keep_one_row_per_key_and_other_homes_of_a_touched_day(spark):
     assert len(stored.inputFiles()) == 1
 
 
+def test_levels_of_many_homes_take_few_files_and_lost_ones_come_back(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "HOME_GROUPS", 2, raising=False)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    paths = [os.path.join(root, p) for p in ("events", "counts", "levels")]
+    homes = [f"home {i}" for i in range(40)]
+    upsert_daily_activity(spark, spark.createDataFrame([_row(h, i, 1 + i % 3) for i, h in enumerate(homes)], SCHEMA), *paths)
+    assert len(spark.read.parquet(paths[2]).inputFiles()) <= 2
+    before = {(r["home_id"], r["day"].day): r["activity"] for r in read_levels(spark, paths[2]).collect()}
+    assert {home for home, _ in before} == set(homes)
+    # As after a stop while the levels were written: rows of homes that the next batch does not touch are lost.
+    cut = os.path.join(root, "cut")
+    spark.read.parquet(paths[2]).filter("home_id < 'home 3'").write.partitionBy("home_group").parquet(cut)
+    paths[2] = cut
+    late = spark.createDataFrame([_row(h, 100 + i, 4) for i, h in enumerate(homes[:8])], SCHEMA)
+    upsert_daily_activity(spark, late, *paths)
+    after = {(r["home_id"], r["day"].day): r["activity"] for r in read_levels(spark, paths[2]).collect()}
+    assert after == before | {(h, 4): 1 for h in homes[:8]}
+
+
 @pytest.mark.parametrize("broken", ["replace_days", "write_partitioned"])
 def test_a_replay_repairs_a_batch_stopped_between_two_writes(spark, monkeypatch, broken):
     root = tempfile.mkdtemp(prefix="upsert-")
