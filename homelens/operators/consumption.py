@@ -23,6 +23,10 @@ from homelens.session import materialize
 
 # Whiskers reach the most extreme values within this many IQRs of the quartiles.
 WHISKER_IQR = 1.5
+# Readings, and distinct values of box statistics, that a task sorts, about.
+READING_TASK_ROWS = 1 << 17
+VALUE_TASK_ROWS = 1 << 19
+
 BOX_QUANTILES: tuple[tuple[str, float], ...] = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
@@ -51,10 +55,12 @@ def dedup_readings(good: DataFrame) -> DataFrame:
     """Keep the first row in source order for each home and parsed instant.
 
     Instants compare after parsing, so two spellings of one time are duplicates, and
-    a kept row keeps its own nulls.
+    a kept row keeps its own nulls. The rows are sorted after they are dealt into a number of
+    tasks that follows their count, so that the memory of a task does not grow with the table.
     """
     first = Window.partitionBy("home_id", "ts").orderBy("seq")
-    return good.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
+    tasks = good.count() // READING_TASK_ROWS + 2  # never a single one
+    return good.repartition(tasks, "home_id", "ts").withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def daily_household_power(wide: DataFrame) -> DataFrame:
@@ -246,7 +252,8 @@ def box_stats(series: DataFrame, value_buckets: int = 1024, range_values: int =
     else:
         cuts = cuts.withColumn("_cuts", F.array().cast("array<double>"))
     cuts = cuts.drop("_values")
-    ranged = hist.join(cuts, keys).withColumn("_bucket", F.size(F.filter("_cuts", lambda x: x < F.col("watts"))))
+    ranged = hist.join(cuts, keys).withColumn("_bucket", F.size(F.filter("_cuts", lambda x: x < F.col("watts")))).drop("_cuts")
+    ranged = ranged.repartition(hist.count() // VALUE_TASK_ROWS + 2, *keys, "_bucket")
     inner = Window.partitionBy(*keys, "_bucket").orderBy("watts").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local", F.sum("c").over(inner))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from homelens.operators import events, ordering
+from homelens.operators import consumption, events, ordering
 from homelens.session import materialize
 from homelens.sources import landing
 from homelens.streaming import daily_counts
@@ -37,6 +37,14 @@ def test_events_dealt_by_day_have_more_tasks_for_more_rows(spark, monkeypatch):
     assert dealt.count() == dealt.select("seq").distinct().count() == 200
 
 
+def test_readings_are_sorted_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(consumption, "READING_TASK_ROWS", 20, raising=False)
+    rows = spark.range(400).selectExpr("string(id div 2 % 3) as home_id", "id as seq", "timestamp_seconds(id div 2) as ts", "double(id) as tv")
+    first = consumption.dedup_readings(rows)
+    assert _tasks(first) > 10
+    assert first.count() == first.filter("seq % 2 = 0").count() == 200
+
+
 def test_a_written_copy_leaves_no_shuffle_files(spark):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
