@@ -98,3 +98,11 @@ def test_scoring_ignores_new_sensors_and_zero_fills_missing_ones(spark):
     got = sorted((r["interval_start"].day, r["feature"], r["value"]) for r in feats.collect())
     assert got == [(1, -1, 0.0), (1, 1, 3.0), (1, 2, 0.0), (1, 3, 0.0), (2, -1, 0.0), (2, 1, 0.0), (2, 2, 1.0), (2, 3, 0.0)]
     assert mo.series_seed("H") == mo.series_seed("H")
+
+
+def test_a_fit_updates_all_weights_as_one_vector():
+    x = np.random.default_rng(3).normal(size=(40, 1, 5))
+    params, loss = lstm.fit(x, lstm.FitConfig(epochs=3), 7)
+    assert len({id(p.base) for p in params.values()}) == 1
+    assert {k: p.shape for k, p in params.items()} == {k: p.shape for k, p in lstm.init_params(5, (32, 16), 7).items()}
+    assert np.isfinite(loss)
