@@ -77,8 +77,9 @@ def daily_household_power(wide: DataFrame) -> DataFrame:
 
 
 def with_positions(readings: DataFrame, col: str = "pos") -> DataFrame:
-    """1-based position by ``seq`` within each home."""
-    return rank_within(readings, ["home_id"], [F.col("seq").asc()], seq_bucket("seq"), rank_col=col)
+    """1-based position by ``seq`` within each home, found in tasks whose number follows the rows."""
+    tasks = readings.count() // READING_TASK_ROWS + 2  # never a single one
+    return rank_within(readings, ["home_id"], [F.col("seq").asc()], seq_bucket("seq"), rank_col=col, tasks=tasks)
 
 
 def in_time_range(start: str | datetime | None = None, end: str | datetime | None = None) -> Column:
@@ -210,23 +211,24 @@ def interpolated_series(readings: DataFrame, sensors: Sequence[str] = ALL_SENSOR
     return filled_long(readings, sensors).select("home_id", "sensor", "pos", "ts", "watts")
 
 
-def report_from_series(series: DataFrame, known: Sequence[str] = KNOWN_SENSORS) -> DataFrame:
+def report_from_series(series: DataFrame, known: Sequence[str] = KNOWN_SENSORS, n_values: int | None = None) -> DataFrame:
     """Totals and peaks of the raw values and box statistics of the filled ones.
 
     ``series`` is :func:`filled_long` output; the home's peak power (largest known
-    sensor reading) is a window maximum over its per-sensor peaks.
+    sensor reading) is a window maximum over its per-sensor peaks. For ``n_values`` see
+    :func:`box_stats`.
     """
     is_known = F.col("sensor").isin(list(known))
     sums = series.groupBy("home_id", "sensor").agg(
         F.coalesce(F.sum("raw"), F.lit(0.0)).alias("total"),
         F.max(F.when(is_known, F.col("raw"))).alias("peak"),
     )
-    box = box_stats(series.select("home_id", "sensor", "watts")).drop("n")
+    box = box_stats(series.select("home_id", "sensor", "watts"), n_values=n_values).drop("n")
     per_home = Window.partitionBy("home_id")
     return sums.join(box, ["home_id", "sensor"], "left").withColumn("peak_power", F.max("peak").over(per_home))
 
 
-def box_stats(series: DataFrame, value_buckets: int = 1024, range_values: int = 1 << 16) -> DataFrame:
+def box_stats(series: DataFrame, value_buckets: int = 1024, range_values: int = 1 << 16, n_values: int | None = None) -> DataFrame:
     """Box-plot statistics per home and sensor over the non-null values.
 
     Quantile ``p`` is the value at zero-based position ``n p - 0.5``, linearly
@@ -237,10 +239,13 @@ def box_stats(series: DataFrame, value_buckets: int = 1024, range_values: int =
     running count that is split into value ranges of about ``range_values`` distinct values
     (at most ``value_buckets`` ranges), cut at approximate quantiles of each series, so
     even a series with very many distinct values is ordered in many tasks; the quantiles and whiskers are then plain grouped aggregates.
+    With ``n_values``, the number of values or a bound of it, the histogram is counted in
+    tasks whose number follows it, so that their memory does not grow with the table.
     """
     keys = ["home_id", "sensor"]
     hist = materialize(
-        series.filter(F.col("watts").isNotNull()).groupBy(*keys, "watts").agg(F.count(F.lit(1)).alias("c"))
+        series.filter(F.col("watts").isNotNull()).groupBy(*keys, "watts").agg(F.count(F.lit(1)).alias("c")),
+        tasks=None if n_values is None else n_values // VALUE_TASK_ROWS + 2,
     )
     cuts = hist.groupBy(*keys).agg(F.count("*").alias("_values"), F.sum("c").alias("n"))
     if value_buckets > 1 and not cuts.filter(F.col("_values") > range_values).isEmpty():

@@ -40,16 +40,21 @@ def rank_within(
     bucket_descending: bool = False,
     rank_col: str = "rank",
     materialize_input: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """1-based ``row_number`` within ``keys`` by ``order``, computed per sub-bucket.
 
     ``bucket`` must be non-null and ordered like ``order`` (descending when
     ``bucket_descending``), so that every row of an earlier bucket sorts first.
-    Pass ``materialize_input=False`` when ``df`` is already a written copy.
+    Pass ``materialize_input=False`` when ``df`` is already a written copy, and ``tasks`` to
+    sort the sub-buckets in so many tasks instead of the session's number.
     """
     keys = list(keys)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    b = df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(inner))
+    b = df.withColumn("_bucket", bucket)
+    if tasks is not None:
+        b = b.repartition(tasks, *keys, "_bucket")
+    b = b.withColumn("_r", F.row_number().over(inner))
     if materialize_input:
         b = materialize(b)
     bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()

@@ -98,12 +98,13 @@ def interpolated_series(spark: SparkSession, tables_dir: str, start=None, end=No
     series = co.interpolated_series(readings(spark, tables_dir, start, end))
     if output_path is None:
         return series
-    return write_and_read(series, output_path, ["home_id"])
+    return write_and_read(series, output_path, ["home_id"], gather=False)
 
 
 def sensor_box_stats(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each home's gap-filled sensor series."""
-    return co.box_stats(interpolated_series(spark, tables_dir, start, end))
+    at_most = _wide(spark, tables_dir).count() * len(co.ALL_SENSORS)
+    return co.box_stats(interpolated_series(spark, tables_dir, start, end), n_values=at_most)
 
 
 def sensor_energy_joules(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -148,8 +149,9 @@ def consumption_report(
         append_new(quarantine, quarantine_path or scratch_path(spark, "readings-quarantine"), ["home_id", "seq"])
     series = co.filled_long(co.filter_time_range(co.dedup_readings(good), start, end))
     if write:
-        series = write_and_read(series, series_path or scratch_path(spark, "filled-series"), ["home_id"])
-    report = co.report_from_series(series).select(
+        # The gap fill leaves the rows by home and range of positions in tasks of bounded size.
+        series = write_and_read(series, series_path or scratch_path(spark, "filled-series"), ["home_id"], gather=False)
+    report = co.report_from_series(series, n_values=series.count() if write else None).select(
         "home_id",
         "sensor",
         "total",

@@ -10,6 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from homelens.operators import consumption, events, ordering
+from homelens.plans import consumption as reports
 from homelens.session import materialize
 from homelens.sources import landing
 from homelens.streaming import daily_counts
@@ -45,6 +46,44 @@ def test_readings_are_sorted_in_more_tasks_for_more_rows(spark, monkeypatch):
     assert first.count() == first.filter("seq % 2 = 0").count() == 200
 
 
+def _kept_copies(monkeypatch, module):
+    """The written copies that a module's functions make from now on."""
+    copies = []
+    monkeypatch.setattr(module, "materialize", lambda *a, **k: copies.append(materialize(*a, **k)) or copies[-1])
+    return copies
+
+
+def test_positions_are_found_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(consumption, "READING_TASK_ROWS", 20)
+    copies = _kept_copies(monkeypatch, ordering)
+    rows = spark.range(400).selectExpr("string(id % 2) as home_id", "id div 2 * 65536 as seq")
+    placed = consumption.with_positions(rows)
+    assert _tasks(copies[0]) > 10
+    assert placed.filter("pos = seq div 65536 + 1").count() == 400
+
+
+def test_values_are_counted_in_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(consumption, "VALUE_TASK_ROWS", 20)
+    copies = _kept_copies(monkeypatch, consumption)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    series = spark.range(400).selectExpr("'a' as home_id", "'tv' as sensor", "double(id) as watts")
+    stats = consumption.box_stats(series, n_values=400).first()
+    assert _tasks(copies[0]) > 10
+    assert (stats["n"], stats["median"]) == (400, 199.5)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_filled_series_is_written_by_more_tasks_for_more_values(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordering, "FILL_TASK_VALUES", 20)
+    rows = spark.range(400).selectExpr("concat('h', id % 40) as home_id", "id as seq", "concat('2024-01-01 00:00:', lpad(id div 40, 2, '0')) as fecha", "double(id) as temperatura")
+    rows.write.parquet(f"{tmp_path}/power_readings.parquet")
+    series = reports.interpolated_series(spark, str(tmp_path), output_path=f"{tmp_path}/series")
+    assert series.count() == 400
+    files = [f for _, _, names in os.walk(tmp_path / "series") for f in names if f.endswith(".parquet")]
+    assert len(files) == 40
+    assert len({f.split("-")[1] for f in files}) > 10
+
+
 def test_a_written_copy_leaves_no_shuffle_files(spark):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
